@@ -48,3 +48,16 @@ def orders_cluster_by_customer(spark: SparkSession, tables_dir: str) -> DataFram
     table = VersionedTable.create_as(spark, run_folder(spark, "orders"), inputs.orders(spark, tables_dir), "orders")
     table.cluster_by(["customer_id"])
     return table.read()
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+ORDERS_AND_UPDATES_SQL = """
+SELECT order_id, order_timestamp, customer_id, quantity, books FROM book_orders
+UNION ALL
+SELECT order_id, order_timestamp, customer_id, quantity, books FROM order_updates
+"""
+
+ORDER_UPDATES_SQL = "SELECT order_id, order_timestamp, customer_id, quantity, books FROM order_updates"
+
+RAW_ORDERS_SQL = "SELECT order_id, order_timestamp, customer_id, quantity, books, landing_file FROM book_orders"

@@ -243,3 +243,137 @@ def daily_customer_books_batch(spark: SparkSession, tables_dir: str) -> DataFram
     """Books per customer per UTC day, in one batch from raw orders and customers."""
     return medallion.daily_customer_books_batch(inputs.orders(spark, tables_dir),
                                                 inputs.customers(spark, tables_dir))
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+# Each constant states, over the raw tables registered as views, what the job
+# of the same name returns; tests compare the two.  UTC days are computed from
+# epoch seconds by integer division so no time zone setting is involved.
+
+ORDERS_EXPLODED_LINES_SQL = """
+SELECT order_id, customer_id, unnest(books) AS book FROM book_orders
+"""
+
+MULTIPLE_COPY_ORDERS_SQL = """
+SELECT order_id, list_filter(books, lambda b: b.quantity >= 2) AS multiple_copies
+FROM book_orders
+WHERE len(list_filter(books, lambda b: b.quantity >= 2)) > 0
+"""
+
+ORDER_LINE_DISCOUNTS_SQL = """
+SELECT order_id, books,
+       list_transform(books, lambda b: CAST(trunc(b.subtotal * 0.8) AS INTEGER)) AS subtotal_after_discount
+FROM book_orders
+"""
+
+ORDERS_UNION_UPDATES_SQL = """
+SELECT order_id, order_timestamp, customer_id, quantity, books FROM book_orders
+UNION
+SELECT order_id, order_timestamp, customer_id, quantity, books FROM order_updates
+"""
+
+ORDERS_MINUS_UPDATES_SQL = """
+SELECT order_id, order_timestamp, customer_id, quantity, books FROM book_orders
+EXCEPT
+SELECT order_id, order_timestamp, customer_id, quantity, books FROM order_updates
+"""
+
+CUSTOMER_ORDER_SETS_SQL = """
+SELECT customer_id,
+       list(DISTINCT order_id) AS order_set,
+       coalesce(list(DISTINCT list_transform(books, lambda b: b.book_id)) FILTER (WHERE books IS NOT NULL), [])
+         AS books_set
+FROM book_orders GROUP BY customer_id
+"""
+
+CUSTOMER_DISTINCT_BOOKS_SQL = """
+WITH sets AS (SELECT customer_id, list(DISTINCT order_id) AS order_set FROM book_orders GROUP BY customer_id),
+lines AS (SELECT customer_id, u.book_id AS book_id
+          FROM (SELECT customer_id, unnest(books) AS u FROM book_orders)),
+ids AS (SELECT customer_id, list(DISTINCT book_id) AS distinct_books FROM lines GROUP BY customer_id)
+SELECT s.customer_id, s.order_set, coalesce(i.distinct_books, []) AS distinct_books
+FROM sets s LEFT JOIN ids i ON s.customer_id IS NOT DISTINCT FROM i.customer_id
+"""
+
+DAILY_BOOK_SALES_SQL = """
+WITH d AS (SELECT DISTINCT order_id, order_timestamp, customer_id, quantity, books FROM book_orders),
+lines AS (SELECT order_id, order_timestamp, unnest(books) AS b FROM d)
+SELECT DATE '1970-01-01' + CAST(floor(order_timestamp / 86400) AS INTEGER) AS sale_date,
+       b.book_id AS book_id,
+       CAST(sum(b.quantity) AS BIGINT) AS copies,
+       CAST(sum(b.subtotal) AS BIGINT) AS revenue,
+       count(DISTINCT order_id) AS orders
+FROM lines GROUP BY 1, 2
+"""
+
+TOP_BOOKS_BY_COPIES_SQL = """
+WITH lines AS (SELECT unnest(books) AS b FROM book_orders),
+c AS (SELECT b.book_id AS book_id, CAST(sum(b.quantity) AS BIGINT) AS copies
+      FROM lines WHERE b.book_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY copies DESC NULLS LAST, book_id) AS INTEGER) AS rank, book_id, copies
+FROM c ORDER BY copies DESC NULLS LAST, book_id LIMIT 10
+"""
+
+CUSTOMER_ORDER_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, order_timestamp, customer_id, quantity, books FROM book_orders)
+SELECT customer_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS copies,
+       make_timestamp(min(order_timestamp) * 1000000) AS first_order,
+       make_timestamp(max(order_timestamp) * 1000000) AS last_order
+FROM d GROUP BY customer_id
+"""
+
+ORDER_QUANTITY_MISMATCH_SQL = """
+WITH d AS (SELECT DISTINCT order_id, order_timestamp, customer_id, quantity, books FROM book_orders),
+q AS (SELECT order_id, quantity, books,
+             CAST(coalesce(list_sum(list_transform(books, lambda b: coalesce(b.quantity, 0))), 0) AS BIGINT)
+               AS lines_quantity
+      FROM d)
+SELECT order_id, quantity, lines_quantity FROM q
+WHERE books IS NOT NULL AND quantity IS NOT NULL AND quantity <> lines_quantity
+"""
+
+ORDERS_UNKNOWN_CUSTOMERS_SQL = """
+SELECT o.customer_id, count(*) AS orders, CAST(sum(o.quantity) AS BIGINT) AS copies
+FROM book_orders o
+WHERE NOT EXISTS (SELECT 1 FROM customer_profiles c WHERE c.customer_id = o.customer_id)
+GROUP BY o.customer_id
+"""
+
+ORDERS_SILVER_REJECTS_SQL = """
+WITH f AS (
+  SELECT order_id, customer_id, quantity, landing_file,
+         NOT EXISTS (SELECT 1 FROM customer_profiles c WHERE c.customer_id = o.customer_id) AS no_customer,
+         coalesce(quantity <= 0, true) AS no_quantity
+  FROM book_orders o)
+SELECT * FROM f WHERE no_customer OR no_quantity
+"""
+
+LATE_ORDER_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT CAST(regexp_extract(landing_file, 'orders-raw/([^/]+)/', 1) AS DATE) AS delivery_day,
+         DATE '1970-01-01' + CAST(floor(order_timestamp / 86400) AS INTEGER) AS order_date
+  FROM book_orders),
+l AS (SELECT delivery_day, CAST(delivery_day - order_date AS INTEGER) AS lag FROM r)
+SELECT delivery_day, count(*) AS rows, count(*) FILTER (WHERE lag > 1) AS late_rows,
+       max(lag) AS max_lag_days
+FROM l GROUP BY delivery_day
+"""
+
+ORDERS_REPLAY_DEDUP_SQL = """
+SELECT DISTINCT ON (order_id) order_id, order_timestamp, customer_id, quantity, books, landing_file
+FROM book_orders ORDER BY order_id, landing_file
+"""
+
+DAILY_CUSTOMER_BOOKS_BATCH_SQL = """
+WITH c AS (
+  SELECT customer_id,
+         CASE WHEN json_valid(profile) THEN json_extract_string(profile, '$.first_name') END AS f_name,
+         CASE WHEN json_valid(profile) THEN json_extract_string(profile, '$.last_name') END AS l_name
+  FROM customer_profiles)
+SELECT o.customer_id, c.f_name, c.l_name,
+       make_timestamp((o.order_timestamp - (o.order_timestamp % 86400 + 86400) % 86400) * 1000000) AS order_date,
+       CAST(sum(o.quantity) AS BIGINT) AS books_counts
+FROM book_orders o JOIN c ON o.customer_id = c.customer_id
+WHERE o.quantity > 0
+GROUP BY 1, 2, 3, 4
+"""

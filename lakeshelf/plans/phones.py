@@ -97,3 +97,18 @@ def phone_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         session.catalog.setCurrentDatabase(previous)
     rows = [(("global_temp" if d == "global_temp" else ("" if t else d)), n, t) for d, n, t in seen]
     return listing_frame(spark, rows)
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+BRAND_PHONES_VIEW_SQL = "SELECT id, name, brand, year FROM phones WHERE brand = 'Orchard'"
+
+PHONE_BRANDS_TEMP_VIEW_SQL = "SELECT DISTINCT brand FROM phones"
+
+LATEST_PHONES_GLOBAL_VIEW_SQL = "SELECT id, name, brand, year FROM phones WHERE year > 2020 ORDER BY year DESC"
+
+PHONES_INSERT_VALUES_SQL = (
+    "SELECT id, name, brand, year FROM phones UNION ALL SELECT * FROM (VALUES "
+    + ", ".join(f"({i}::BIGINT, '{n}', '{b}', {y}::INTEGER)" for i, n, b, y in NEW_PHONES)
+    + ")"
+)

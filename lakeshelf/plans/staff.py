@@ -135,3 +135,14 @@ def namespace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         spark.catalog.setCurrentDatabase(previous)
     return kept
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+STAFF_AFTER_RAISE_SQL = """
+SELECT id, name, CASE WHEN name LIKE 'A%' THEN salary + 100 ELSE salary END AS salary FROM staff
+"""
+
+STAFF_DELETE_ROWS_SQL = "SELECT id, name, salary FROM staff WHERE NOT coalesce(salary < 3000, false)"
+
+STAFF_ORIGINAL_SQL = "SELECT id, name, salary FROM staff"

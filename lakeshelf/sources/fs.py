@@ -71,3 +71,8 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _path(spark, src)
     _, q = _path(spark, dst)
     return bool(fs.rename(p, q))
+
+
+def mkdirs(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.mkdirs(p))
