@@ -121,8 +121,14 @@ def parse_json_with_rescue(line: Column, schema: T.StructType) -> tuple[list[Col
     than the column, with their original values; null if there are none.
     """
     parsed = F.from_json(line, schema)
-    columns = [parsed.getField(f.name).alias(f.name) for f in schema.fields]
     raw = F.from_json(line, "map<string,variant>")
+
+    def fits(name: str, dt: T.DataType) -> Column:
+        value = F.try_element_at(raw, F.lit(name))
+        kind = _variant_kind(value)
+        return value.isNull() | (kind == F.lit("VOID")) | kind.isin(*_accepted_kinds(dt))
+
+    columns = [F.when(fits(f.name, f.dataType), parsed.getField(f.name)).alias(f.name) for f in schema.fields]
     accepted = F.create_map(*[x for f in schema.fields
                               for x in (F.lit(f.name), F.array(*[F.lit(k) for k in _accepted_kinds(f.dataType)]))])
 
