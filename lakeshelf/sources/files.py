@@ -25,6 +25,12 @@ CSV_EXPORT_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Reading with the export options: an unquoted empty field is null and a
+# quoted empty field ("") is the empty string.  Spark maps a field equal to
+# ``nullValue`` to null, and the writer's default nullValue is the empty
+# string, so readers name a marker that no value holds instead.
+CSV_READ_OPTIONS = {**CSV_EXPORT_OPTIONS, "nullValue": "\u0000"}
+
 BOOK_SCHEMA = "book_id string, title string, author string, category string, price double"
 
 
@@ -57,7 +63,14 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: str = BOOK_SCHEMA,
                    options: dict[str, str] | None = None) -> DataFrame:
     """Delimited files with a declared schema and the export options."""
-    return spark.read.options(**(options or CSV_EXPORT_OPTIONS)).schema(schema).csv(path)
+    return spark.read.options(**(options or CSV_READ_OPTIONS)).schema(schema).csv(path)
+
+
+def sql_options(options: dict[str, str]) -> str:
+    """Options as the body of a SQL ``OPTIONS (...)`` clause."""
+    def literal(v: str) -> str:
+        return "'" + "".join(c if c.isprintable() and c not in "'\\" else f"\\u{ord(c):04x}" for c in v) + "'"
+    return ", ".join(f"{k} = {literal(v)}" for k, v in options.items())
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append",
