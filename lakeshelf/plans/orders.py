@@ -101,13 +101,25 @@ def customer_distinct_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ totals
 
+def distinct_orders_by(orders: DataFrame, *keys: str) -> DataFrame:
+    """Distinct order rows, hash-partitioned on ``keys``.
+
+    Partitioning on a subset of the row's columns satisfies the distinct, so
+    the distinct and any later grouping that includes ``keys`` run without
+    another shuffle.
+    """
+    return orders.select(*ORDER_COLUMNS).repartition(*keys).distinct()
+
+
 def daily_book_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies, revenue and orders per book per UTC day, replays counted once.
 
-    Lines are first summed per (day, book, order) and then per (day, book),
-    which counts distinct orders without a separate distinct aggregate.
+    Rows are partitioned by order_id once: the distinct, the explode and the
+    per-(day, book, order) sums run in that stage, then one shuffle sums per
+    (day, book), which counts distinct orders without a distinct aggregate.
     """
-    lines = order_lines(distinct_orders(inputs.orders(spark, tables_dir)), "order_id", "order_timestamp")
+    lines = order_lines(distinct_orders_by(inputs.orders(spark, tables_dir), "order_id"),
+                        "order_id", "order_timestamp")
     per_order = (lines.groupBy(epoch_utc_date(F.col("order_timestamp")).alias("sale_date"),
                                F.col("book.book_id").alias("book_id"), "order_id")
                  .agg(F.sum("book.quantity").alias("copies"), F.sum("book.subtotal").alias("revenue")))
@@ -128,8 +140,13 @@ def top_books_by_copies(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 
 def customer_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders, copies, first and last order time per customer, replays once."""
-    d = distinct_orders(inputs.orders(spark, tables_dir))
+    """Orders, copies, first and last order time per customer, replays once.
+
+    Partitioning by (customer, order) spreads a very busy customer over all
+    tasks for the distinct and per-order step; partial aggregation then
+    combines it map-side before the per-customer shuffle.
+    """
+    d = distinct_orders_by(inputs.orders(spark, tables_dir), "customer_id", "order_id")
     per_order = d.groupBy("customer_id", "order_id").agg(
         F.sum("quantity").alias("copies"),
         F.min("order_timestamp").alias("first_ts"),
