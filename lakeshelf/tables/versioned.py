@@ -57,6 +57,11 @@ class SchemaMismatchError(ValueError):
     """The rows written do not fit the table's schema."""
 
 
+def _aware(ts: datetime) -> datetime:
+    """Collected timestamps are naive local times; committed ones are aware."""
+    return ts.astimezone(timezone.utc)
+
+
 def parse_version_spec(spec: str) -> tuple[str, int | None]:
     """Split ``name@v3`` or ``name VERSION AS OF 3`` into (name, 3)."""
     text = spec.strip()
@@ -178,15 +183,14 @@ class VersionedTable:
         version = int(log[-1]["version"]) + 1 if log else 0
         now = datetime.now(timezone.utc)
         if log and log[-1]["timestamp"] is not None:
-            last = log[-1]["timestamp"]
-            if last.tzinfo is None:
-                last = last.replace(tzinfo=timezone.utc)
-            now = max(now, last)
+            now = max(now, _aware(log[-1]["timestamp"]))
         row = (version, now, operation, json.dumps(dict(parameters), default=str), schema.json(),
                list(dirs), stream_id, batch_id)
         (self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.history_path}/{version:020d}"))
-        self._log_cache = None
+        # One writer at a time: the committed row extends the cached history.
+        names = ["version", "timestamp", "operation", "parameters", "schema", "dirs", "stream_id", "batch_id"]
+        self._log_cache = list(log) + [Row(**dict(zip(names, row)))]
         return version
 
     def _write_folder(self, df: DataFrame, version: int) -> str:
@@ -369,10 +373,7 @@ class VersionedTable:
         cutoff = now - timedelta(hours=retention_hours)
         keep: set[str] = set(log[-1]["dirs"])
         for row in log:
-            ts = row["timestamp"]
-            if ts.tzinfo is None:
-                ts = ts.replace(tzinfo=timezone.utc)
-            if ts >= cutoff:
+            if _aware(row["timestamp"]) >= cutoff:
                 keep.update(row["dirs"])
         keep = {fs.qualify(self.spark, d).rstrip("/") for d in keep}
         cutoff_ms = int(cutoff.timestamp() * 1000)
