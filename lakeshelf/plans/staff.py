@@ -94,6 +94,11 @@ def staff_vacuum_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = table.vacuum()
     if removed:
         raise AssertionError("default retention removed recent files")
+    try:
+        table.vacuum(0)
+        raise AssertionError("a 0-hour retention must be refused without the override")
+    except RetentionTooShortError:
+        pass
     table.vacuum(0, allow_short_retention=True)
     try:
         table.read(1)

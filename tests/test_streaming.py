@@ -182,3 +182,19 @@ def test_author_counts_resume_and_timed_trigger(spark):
         q.stop()
         q.awaitTermination()
     assert not q.isActive
+
+
+def test_feed_pipeline_refresh_runs_in_order(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ns, _ = create_run_namespace(spark, "p")
+    glob = f"{root}/orders-json/*/*.json"
+    write_feed(root, "2024-01-01/00000.json", [feed_line(1), feed_line(2, ts=1700086400)])
+    status = pipelines.refresh_feed_pipeline(spark, glob, ns, f"{root}/cp")
+    assert status == {"silver_error": None}
+    assert spark.table(f"{ns}.orders_silver").count() == 2
+    write_feed(root, "2024-01-02/00000.json", [feed_line(3, ts=1609459200)])
+    status = pipelines.refresh_feed_pipeline(spark, glob, ns, f"{root}/cp")
+    assert "valid_date" in status["silver_error"]
+    assert spark.table(f"{ns}.orders_silver").count() == 2
+    by_date = sorted((str(r[0]), r[1]) for r in spark.table(f"{ns}.orders_by_date").collect())
+    assert by_date == [("2021-01-01", 1), ("2023-11-14", 1), ("2023-11-15", 1)]
