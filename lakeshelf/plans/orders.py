@@ -262,6 +262,61 @@ def daily_customer_books_batch(spark: SparkSession, tables_dir: str) -> DataFram
                                                 inputs.customers(spark, tables_dir))
 
 
+
+# ------------------------------------------------------ delivery reports
+
+def update_kinds(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Classify each row of a later order delivery against the orders:
+    ``copy`` (equal to some order row, all five columns, nulls equal),
+    ``correction`` (its order_id is known but the row differs) or ``new``.
+
+    Two joins on order_id against the distinct order rows and the distinct
+    known ids (semi-join style, so each update row is counted once).
+    """
+    known_rows = orders.select(*ORDER_COLUMNS).distinct().withColumn("is_copy", F.lit(True))
+    known_ids = orders.select("order_id").distinct().withColumn("is_known", F.lit(True))
+    u = updates.select(*ORDER_COLUMNS)
+    cond = [u[c].eqNullSafe(known_rows[c]) for c in ORDER_COLUMNS]
+    flagged = (u.join(known_rows, cond, "left").select(*[u[c] for c in ORDER_COLUMNS], "is_copy")
+               .join(known_ids, "order_id", "left"))
+    kind = (F.when(F.col("is_copy"), F.lit("copy"))
+            .when(F.col("is_known"), F.lit("correction"))
+            .otherwise(F.lit("new")))
+    return flagged.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def order_update_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of the later order delivery are copies, corrections or new orders."""
+    return update_kinds(inputs.orders(spark, tables_dir), inputs.order_updates(spark, tables_dir))
+
+
+def daily_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and copies per UTC day per country of the customer's latest
+    profile, over the order lines with replays counted once.
+
+    Lines are summed per (day, customer) before the join, so a very busy
+    customer is one row per day; the customer's country is taken from the
+    profile row with the latest update time (ties: the largest country).
+    Customers without a profile, or without a country, fall under null.
+    """
+    from lakeshelf.functions.json import json_path
+    from lakeshelf.functions.time import parse_update_time
+
+    lines = order_lines(distinct_orders_by(inputs.orders(spark, tables_dir), "order_id"),
+                        "order_id", "order_timestamp", "customer_id")
+    per_day = (lines.groupBy(epoch_utc_date(F.col("order_timestamp")).alias("sale_date"), "customer_id")
+               .agg(F.sum("book.subtotal").alias("revenue"), F.sum("book.quantity").alias("copies")))
+    c = inputs.customers(spark, tables_dir)
+    at = F.coalesce(F.unix_micros(parse_update_time(F.col("updated"))), F.lit(-(2 ** 63)))
+    country = json_path(F.col("profile"), "address.country")
+    latest = (c.select("customer_id", country.alias("country"), at.alias("at"))
+              .groupBy("customer_id")
+              .agg(F.max_by("country", F.struct("at", F.coalesce("country", F.lit("")))).alias("country")))
+    return (per_day.join(latest, "customer_id", "left")
+            .groupBy("sale_date", "country")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("copies").alias("copies")))
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 # Each constant states, over the raw tables registered as views, what the job
 # of the same name returns; tests compare the two.  UTC days are computed from
@@ -394,3 +449,40 @@ FROM book_orders o JOIN c ON o.customer_id = c.customer_id
 WHERE o.quantity > 0
 GROUP BY 1, 2, 3, 4
 """
+
+ORDER_UPDATE_KINDS_SQL = """
+WITH known_rows AS (SELECT DISTINCT order_id, order_timestamp, customer_id, quantity, books FROM book_orders),
+known_ids AS (SELECT DISTINCT order_id FROM book_orders)
+SELECT CASE WHEN EXISTS (SELECT 1 FROM known_rows k
+                         WHERE k.order_id IS NOT DISTINCT FROM u.order_id
+                           AND k.order_timestamp IS NOT DISTINCT FROM u.order_timestamp
+                           AND k.customer_id IS NOT DISTINCT FROM u.customer_id
+                           AND k.quantity IS NOT DISTINCT FROM u.quantity
+                           AND k.books IS NOT DISTINCT FROM u.books) THEN 'copy'
+            WHEN u.order_id IN (SELECT order_id FROM known_ids) THEN 'correction'
+            ELSE 'new' END AS kind,
+       count(*) AS rows
+FROM order_updates u GROUP BY 1
+"""
+
+DAILY_REVENUE_BY_COUNTRY_SQL = """
+WITH d AS (SELECT DISTINCT order_id, order_timestamp, customer_id, quantity, books FROM book_orders),
+lines AS (SELECT order_timestamp, customer_id, unnest(books) AS b FROM d),
+per_day AS (
+  SELECT DATE '1970-01-01' + CAST(floor(order_timestamp / 86400) AS INTEGER) AS sale_date, customer_id,
+         sum(b.subtotal) AS revenue, sum(b.quantity) AS copies
+  FROM lines GROUP BY 1, 2),
+c AS (
+  SELECT customer_id,
+         CASE WHEN json_valid(profile) THEN json_extract_string(profile, '$.address.country') END AS country,
+         coalesce(epoch_us(coalesce(try_strptime(updated, '%Y-%m-%dT%H:%M:%S.%gZ'),
+                                    try_strptime(updated, '%Y-%m-%dT%H:%M:%S.%g%z'),
+                                    try_strptime(updated || ' +0000', '%Y/%m/%d %H:%M %z'))),
+                  -9223372036854775808) AS upd
+  FROM customer_profiles),
+latest AS (
+  SELECT customer_id, arg_max_null(country, struct_pack(u := upd, c := coalesce(country, ''))) AS country FROM c GROUP BY customer_id)
+SELECT p.sale_date, l.country, CAST(sum(p.revenue) AS BIGINT) AS revenue, CAST(sum(p.copies) AS BIGINT) AS copies
+FROM per_day p LEFT JOIN latest l ON p.customer_id = l.customer_id
+GROUP BY 1, 2
+"""
