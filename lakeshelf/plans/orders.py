@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.time import epoch_to_timestamp, epoch_utc_date, utc_month_start
+from lakeshelf.functions.json import json_path
+from lakeshelf.functions.time import epoch_to_timestamp, epoch_utc_date, parse_update_time, utc_month_start
 from lakeshelf.plans import inputs
 from lakeshelf.plans.inputs import ORDER_COLUMNS
 from lakeshelf.streaming import medallion
@@ -299,9 +300,6 @@ def daily_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile row with the latest update time (ties: the largest country).
     Customers without a profile, or without a country, fall under null.
     """
-    from lakeshelf.functions.json import json_path
-    from lakeshelf.functions.time import parse_update_time
-
     lines = order_lines(distinct_orders_by(inputs.orders(spark, tables_dir), "order_id"),
                         "order_id", "order_timestamp", "customer_id")
     per_day = (lines.groupBy(epoch_utc_date(F.col("order_timestamp")).alias("sale_date"), "customer_id")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lakeshelf.streaming import feed, pipelines
 from lakeshelf.streaming.ingest import infer_json_schema
-from lakeshelf.tables.versioned import VersionedTable
 from lakeshelf.workspace import create_run_namespace
 
 ORDER_SCHEMA = ("order_id string, order_timestamp bigint, customer_id string, quantity bigint, "
