@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from lakeshelf.plans import inputs
 from lakeshelf.tables.catalog import listing_frame, save_table, visible_objects
@@ -92,6 +93,11 @@ def phone_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         session.sql("DROP VIEW global_temp.latest_phones")
         session.sql("DROP VIEW phone_brands")
         session.sql(f"DROP VIEW {ns}.orchard_phones")
+        try:
+            session.sql(f"DROP VIEW {ns}.orchard_phones")
+            raise AssertionError("dropping a view twice must fail")
+        except AnalysisException:
+            pass
         session.sql(f"DROP TABLE {ns}.phones")
     finally:
         session.catalog.setCurrentDatabase(previous)

@@ -29,6 +29,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from lakeshelf.operators import changes
 from lakeshelf.sources import fs
@@ -207,12 +208,16 @@ class VersionedTable:
         """Rows of a version (the latest by default)."""
         entry = self._entry(version)
         dirs = list(entry["dirs"])
-        missing = [d for d in dirs if not fs.exists(self.spark, d)]
-        if missing:
-            raise VersionExpiredError(
-                f"version {entry['version']} of table {self.name} was removed by retention")
         schema = StructType.fromJson(json.loads(entry["schema"]))
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*dirs)
+        # Spark checks the folders' existence (in parallel) when the read is
+        # declared; a missing folder means retention expired this version.
+        try:
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*dirs)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            raise VersionExpiredError(
+                f"version {entry['version']} of table {self.name} was removed by retention") from exc
 
     def read_spec(self, spec: str) -> DataFrame:
         """Read ``name@vN`` or ``name VERSION AS OF N`` (or just ``name``)."""
