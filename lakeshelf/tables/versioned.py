@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from lakeshelf.operators import changes
+from lakeshelf.operators import changes, zorder
 from lakeshelf.sources import fs
 
 HISTORY_SCHEMA = (
@@ -344,17 +344,24 @@ class VersionedTable:
                    target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
         """OPTIMIZE ... ZORDER BY: put nearby key values in the same files.
 
-        Range partitioning on the clustering columns gives files whose key
-        ranges overlap only at their ends.  A hash of the whole row is the
-        last range key, so one very frequent key value is split over several
-        files instead of landing in one task.
+        On one column this is a range clustering: files' key ranges overlap
+        only at their ends.  A hash of the whole row is the last range key,
+        so one very frequent key value is split over several files instead
+        of landing in one task.  On several columns the rows are ordered by
+        a Z-value that interleaves the bits of each column's range number
+        (:mod:`lakeshelf.operators.zorder`), so each file covers a small box
+        of the column space.
         """
         n = num_files or self._file_count_for(target_file_bytes)
         df = self.read()
         tiebreak = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-        order = [F.col(f"`{c}`").asc_nulls_first() for c in columns]
-        rows = (df.repartitionByRange(n, *order, tiebreak)
-                .sortWithinPartitions(*order))
+        if len(columns) == 1:
+            order = [F.col(f"`{columns[0]}`").asc_nulls_first()]
+            rows = df.repartitionByRange(n, *order, tiebreak).sortWithinPartitions(*order)
+        else:
+            z = zorder.with_z_value(df, columns)
+            rows = (z.repartitionByRange(n, F.col("__z"), tiebreak).sortWithinPartitions("__z")
+                    .drop("__z"))
         version = self._next_version()
         folder = self._write_folder(rows, version)
         return self._commit("OPTIMIZE", [folder], self.schema(), {"zOrderBy": list(columns), "numFiles": n})

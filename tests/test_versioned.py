@@ -138,3 +138,17 @@ def test_insert_only_merge_appends_one_version(spark):
     t.merge_insert_only(src, ["id", "name"])
     assert t.latest_version() == v + 2
     assert t.read().count() == len(EMPLOYEES) + 1
+
+
+def test_zorder_on_two_columns_gives_small_boxes(spark):
+    # Made-up points on a 100 x 100 grid.
+    data = [(x, y, f"p{x}-{y}") for x in range(100) for y in range(100)]
+    t = VersionedTable.create_as(spark, fresh(spark), spark.createDataFrame(data, "x long, y long, tag string"))
+    t.cluster_by(["x", "y"], num_files=16)
+    assert t.read().count() == len(data)
+    boxes = (t.read().groupBy(F.input_file_name())
+             .agg((F.max("x") - F.min("x")).alias("dx"), (F.max("y") - F.min("y")).alias("dy")).collect())
+    assert len(boxes) >= 8
+    # A file of a lexicographic order on x alone would span all of y; a
+    # Z-ordered file covers a box much smaller than the whole grid.
+    assert sum(r["dx"] * r["dy"] for r in boxes) / len(boxes) < 0.3 * 99 * 99
