@@ -33,7 +33,7 @@ def orders_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(feed.orders_by_date(feed_bronze_batch(spark, tables_dir)), f"{ns}.orders_by_date")
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- result SQL (DuckDB)
 # A feed line counts when it is a complete JSON object; a column keeps its
 # value only when the JSON type matches (whole numbers for the two counts).
 

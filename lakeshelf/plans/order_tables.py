@@ -50,7 +50,7 @@ def orders_cluster_by_customer(spark: SparkSession, tables_dir: str) -> DataFram
     return table.read()
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- result SQL (DuckDB)
 
 ORDERS_AND_UPDATES_SQL = """
 SELECT order_id, order_timestamp, customer_id, quantity, books FROM book_orders

@@ -315,7 +315,7 @@ def daily_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.sum("revenue").alias("revenue"), F.sum("copies").alias("copies")))
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- result SQL (DuckDB)
 # Each constant states, over the raw tables registered as views, what the job
 # of the same name returns; tests compare the two.  UTC days are computed from
 # epoch seconds by integer division so no time zone setting is involved.

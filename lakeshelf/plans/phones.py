@@ -105,7 +105,7 @@ def phone_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_frame(spark, rows)
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- result SQL (DuckDB)
 
 BRAND_PHONES_VIEW_SQL = "SELECT id, name, brand, year FROM phones WHERE brand = 'Orchard'"
 

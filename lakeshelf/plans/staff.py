@@ -142,7 +142,7 @@ def namespace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------- result SQL (DuckDB)
 
 STAFF_AFTER_RAISE_SQL = """
 SELECT id, name, CASE WHEN name LIKE 'A%' THEN salary + 100 ELSE salary END AS salary FROM staff
