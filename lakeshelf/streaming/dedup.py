@@ -23,16 +23,25 @@ def first_per_key(batch: DataFrame, key: str, order_by: str, columns: Sequence[s
     return picked.select("row.*")
 
 
+class FirstArrivalWriter:
+    """foreachBatch writer that appends the rows whose key was never passed
+    on before; replaying a batch adds nothing, since its keys are then in
+    the table."""
+
+    def __init__(self, table: str, key: str, order_by: str, columns: Sequence[str]):
+        self.table, self.key, self.order_by, self.columns = table, key, order_by, list(columns)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = first_per_key(batch, self.key, self.order_by, self.columns)
+        seen = batch.sparkSession.table(self.table).select(self.key)
+        fresh.join(seen, self.key, "left_anti").select(*self.columns).write.insertInto(self.table)
+
+
 def dedup_stream_to_table(spark: SparkSession, stream: DataFrame, key: str, order_by: str,
                           columns: Sequence[str], table: str, checkpoint: str,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append rows whose ``key`` was never passed on before to ``table``."""
     ensure_table(spark, table, stream.select(*columns).schema)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_per_key(batch, key, order_by, columns)
-        seen = batch.sparkSession.table(table).select(key)
-        fresh.join(seen, key, "left_anti").select(*columns).write.insertInto(table)
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(FirstArrivalWriter(table, key, order_by, columns)))
     return with_trigger(writer, available_now, processing_time).start()

@@ -51,6 +51,17 @@ def ensure_table(spark: SparkSession, table: str, schema, comment: str | None =
     spark.sql(sql)
 
 
+class CompleteBatchWriter:
+    """foreachBatch writer that replaces ``table`` with each batch's rows;
+    replaying a batch writes the same rows again."""
+
+    def __init__(self, table: str):
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.insertInto(self.table, overwrite=True)
+
+
 def complete_to_table(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
     """Replace ``table`` with the complete aggregate after every batch.
@@ -60,17 +71,30 @@ def complete_to_table(stream: DataFrame, table: str, checkpoint: str, available_
     """
     spark = stream.sparkSession
     ensure_table(spark, table, stream.schema)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.insertInto(table, overwrite=True)
-
     writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
+              .foreachBatch(CompleteBatchWriter(table)))
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, available_now, processing_time).start()
 
 
+class VersionedBatchAppender:
+    """foreachBatch writer that appends each batch as one ``STREAMING UPDATE``
+    version; a batch id already recorded for this stream is skipped."""
+
+    def __init__(self, table: VersionedTable, stream_id: str):
+        self.table = table
+        self.stream_id = stream_id
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.refresh()
+        if batch_id in self.table.committed_batches(self.stream_id):
+            return
+        self.table.append(batch, operation="STREAMING UPDATE",
+                          parameters={"outputMode": "Append", "epochId": batch_id},
+                          stream_id=self.stream_id, batch_id=batch_id)
+
+
 def append_to_versioned(stream: DataFrame, table: VersionedTable, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
                         stream_id: str | None = None) -> StreamingQuery:
@@ -80,16 +104,8 @@ def append_to_versioned(stream: DataFrame, table: VersionedTable, checkpoint: st
     failure between the write and the checkpoint commit is skipped.
     """
     sid = stream_id or uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.refresh()
-        if batch_id in table.committed_batches(sid):
-            return
-        table.append(batch, operation="STREAMING UPDATE",
-                     parameters={"outputMode": "Append", "epochId": batch_id},
-                     stream_id=sid, batch_id=batch_id)
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(VersionedBatchAppender(table, sid)))
     return with_trigger(writer, available_now, processing_time).start()
 
 

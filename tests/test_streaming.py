@@ -197,3 +197,33 @@ def test_feed_pipeline_refresh_runs_in_order(spark):
     assert spark.table(f"{ns}.orders_silver").count() == 2
     by_date = sorted((str(r[0]), r[1]) for r in spark.table(f"{ns}.orders_by_date").collect())
     assert by_date == [("2021-01-01", 1), ("2023-11-14", 1), ("2023-11-15", 1)]
+
+
+def test_replayed_batches_change_nothing(spark):
+    from lakeshelf.streaming.dedup import FirstArrivalWriter
+    from lakeshelf.streaming.sinks import CompleteBatchWriter, VersionedBatchAppender, ensure_table
+    from lakeshelf.tables.versioned import VersionedTable
+
+    ns, root = create_run_namespace(spark, "r")
+    batch = spark.createDataFrame([("1", "a.json"), ("1", "b.json"), ("2", "a.json")], "k string, f string")
+
+    table = VersionedTable.create(spark, f"{root}/v", batch.schema)
+    append = VersionedBatchAppender(table, "s1")
+    append(batch, 0)
+    append(batch, 0)
+    assert table.read().count() == 3 and table.latest_version() == 1
+
+    ensure_table(spark, f"{ns}.complete", batch.schema)
+    complete = CompleteBatchWriter(f"{ns}.complete")
+    complete(batch, 5)
+    complete(batch, 5)
+    spark.catalog.refreshTable(f"{ns}.complete")
+    assert spark.table(f"{ns}.complete").count() == 3
+
+    ensure_table(spark, f"{ns}.first", batch.schema)
+    first = FirstArrivalWriter(f"{ns}.first", "k", "f", ["k", "f"])
+    first(batch, 0)
+    spark.catalog.refreshTable(f"{ns}.first")
+    first(batch, 0)
+    spark.catalog.refreshTable(f"{ns}.first")
+    assert sorted(tuple(r) for r in spark.table(f"{ns}.first").collect()) == [("1", "a.json"), ("2", "a.json")]
