@@ -24,6 +24,7 @@ def feed_bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_rescued_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows per rescued top-level key of the JSON feed."""
     return feed.rescued_key_counts(feed_bronze_batch(spark, tables_dir))
 
 

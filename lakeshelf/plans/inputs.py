@@ -14,6 +14,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder as a DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -28,30 +29,37 @@ def order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The later order delivery (five order columns)."""
     return read_table(spark, tables_dir, "order_updates").select(*ORDER_COLUMNS)
 
 
 def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer export."""
     return read_table(spark, tables_dir, "customer_profiles")
 
 
 def customer_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The later customer delivery."""
     return read_table(spark, tables_dir, "customer_updates").select(*CUSTOMER_COLUMNS)
 
 
 def books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The book catalog."""
     return read_table(spark, tables_dir, "book_catalog")
 
 
 def book_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The later catalog delivery."""
     return read_table(spark, tables_dir, "book_updates").select(*BOOK_COLUMNS)
 
 
 def staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staff table."""
     return read_table(spark, tables_dir, "staff")
 
 
 def phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phones table."""
     return read_table(spark, tables_dir, "phones")
 
 

@@ -235,6 +235,7 @@ def delivery_lateness(orders: DataFrame) -> DataFrame:
 
 
 def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: rows, rows more than a day late, and the largest lag in days."""
     return delivery_lateness(inputs.orders(spark, tables_dir))
 
 

@@ -20,6 +20,7 @@ NEW_PHONES = [
 
 
 def load_phones(spark: SparkSession, tables_dir: str, namespace: str) -> str:
+    """Store the phones rows as table ``<namespace>.phones``; returns its name."""
     table = f"{namespace}.phones"
     save_table(inputs.phones(spark, tables_dir).select("id", "name", "brand", "year"), table)
     return table
@@ -46,17 +47,20 @@ def define_latest_global_view(spark: SparkSession, table: str, view: str = "late
 
 
 def brand_phones_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored view of the Orchard phones over a phones table of this run."""
     ns, _ = create_run_namespace(spark, "phones")
     table = load_phones(spark, tables_dir, ns)
     return define_brand_view(spark, table, f"{ns}.orchard_phones")
 
 
 def phone_brands_temp_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temporary view of the distinct phone brands."""
     ns, _ = create_run_namespace(spark, "phones")
     return define_brands_temp_view(spark, load_phones(spark, tables_dir, ns))
 
 
 def latest_phones_global_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global temporary view of phones newer than 2020, newest first."""
     ns, _ = create_run_namespace(spark, "phones")
     return define_latest_global_view(spark, load_phones(spark, tables_dir, ns))
 

@@ -40,6 +40,7 @@ def staff_through_restore(spark: SparkSession, tables_dir: str) -> VersionedTabl
 
 
 def staff_salary_raise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows after raising A-names by 100 (version 2 of a versioned staff table)."""
     return staff_through_raise(spark, tables_dir).read()
 
 
@@ -58,14 +59,17 @@ def staff_time_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_restore_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows after deleting everything and restoring version 2 (version 4)."""
     return staff_through_restore(spark, tables_dir).read()
 
 
 def staff_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version, commit time and operation of versions 0 to 4."""
     return staff_through_restore(spark, tables_dir).history().select("version", "timestamp", "operation")
 
 
 def staff_table_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, format, location, data files and bytes of a loaded staff table."""
     table = VersionedTable.create(spark, run_folder(spark, "staff"), STAFF_SCHEMA, "staff")
     table.append(inputs.staff(spark, tables_dir).select("id", "name", "salary"))
     return table.detail()
