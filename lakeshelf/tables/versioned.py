@@ -286,15 +286,58 @@ class VersionedTable:
 
     def update(self, assignments: Mapping[str, Column], where: Column | None = None,
                description: str | None = None) -> int:
-        """UPDATE t SET ... WHERE ...; expressions see the old values."""
-        current = self.read()
-        new = changes.update_rows(current, assignments, where)
-        return self._rewrite(new, "UPDATE", {"predicate": description or str(where)})
+        """UPDATE t SET ... WHERE ...; expressions see the old values.
+
+        Only the data folders holding a row that matches ``where`` are
+        rewritten; the others are carried into the new version as they are.
+        """
+        touched, kept = self._split_folders(where)
+        params = {"predicate": description or (str(where) if where is not None else None)}
+        if not touched:
+            return self._commit("UPDATE", kept, self.schema(), params)
+        rows = self._read_folders(touched)
+        new = changes.update_rows(rows, assignments, where)
+        return self._rewrite_some(new, kept, "UPDATE", params)
 
     def delete(self, where: Column | None = None, description: str | None = None) -> int:
-        """DELETE FROM t [WHERE ...]; without a predicate the table empties."""
-        new = changes.delete_rows(self.read(), where)
-        return self._rewrite(new, "DELETE", {"predicate": description or (str(where) if where is not None else None)})
+        """DELETE FROM t [WHERE ...]; without a predicate the table empties.
+
+        Folders with no matching row are kept as they are; the others are
+        rewritten without the deleted rows.
+        """
+        params = {"predicate": description or (str(where) if where is not None else None)}
+        if where is None:
+            return self._rewrite(changes.delete_rows(self.read()), "DELETE", params)
+        touched, kept = self._split_folders(where)
+        if not touched:
+            return self._commit("DELETE", kept, self.schema(), params)
+        new = changes.delete_rows(self._read_folders(touched), where)
+        return self._rewrite_some(new, kept, "DELETE", params)
+
+    def _split_folders(self, where: Column | None) -> tuple[list[str], list[str]]:
+        """(folders holding a row where ``where`` is true, all other folders).
+
+        Only the distinct paths of files with a matching row reach the
+        driver (bounded by the number of files of the version).
+        """
+        dirs = list(self._entry()["dirs"])
+        if where is None:
+            return dirs, []
+        files = {r[0] for r in self.read().where(F.coalesce(where, F.lit(False)))
+                 .select(F.col("_metadata.file_path")).distinct().collect()}
+        touched = [d for d in dirs if any(f.startswith(d.rstrip("/") + "/") for f in files)]
+        kept = [d for d in dirs if d not in touched]
+        return touched, kept
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return (self.spark.read.schema(self.schema()).option("recursiveFileLookup", "true")
+                .parquet(*folders))
+
+    def _rewrite_some(self, df: DataFrame, kept: Sequence[str], operation: str,
+                      parameters: Mapping[str, object]) -> int:
+        version = self._next_version()
+        folder = self._write_folder(df, version)
+        return self._commit(operation, list(kept) + [folder], self.schema(), parameters)
 
     def merge_upsert(self, source: DataFrame, keys: Sequence[str], update_set: Mapping[str, str],
                      update_if: Column | None = None, insert_if: Column | None = None) -> int:

@@ -152,3 +152,19 @@ def test_zorder_on_two_columns_gives_small_boxes(spark):
     # A file of a lexicographic order on x alone would span all of y; a
     # Z-ordered file covers a box much smaller than the whole grid.
     assert sum(r["dx"] * r["dy"] for r in boxes) / len(boxes) < 0.3 * 99 * 99
+
+
+def test_update_and_delete_rewrite_only_touched_folders(spark):
+    t = VersionedTable.create(spark, fresh(spark), SCHEMA, "staff")
+    t.append(spark.createDataFrame(EMPLOYEES[:3], SCHEMA))
+    t.append(spark.createDataFrame(EMPLOYEES[3:], SCHEMA))
+    before = list(t._entry()["dirs"])
+    t.update({"salary": F.col("salary") + 1}, F.col("name") == "Thomas")
+    after = list(t._entry()["dirs"])
+    assert before[1] in after and before[2] not in after and len(after) == 3
+    t.delete(F.col("name") == "Nobody")
+    assert list(t._entry()["dirs"]) == after
+    t.delete(F.col("salary") < 3000)
+    want = sorted((i, n, s + 1 if n == "Thomas" else s) for i, n, s in EMPLOYEES if s is None or s >= 3000)
+    assert rows(t.read()) == want
+    assert rows(t.read(2)) == sorted(EMPLOYEES)
