@@ -74,7 +74,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                  update_set: Mapping[str, str] | None = None,
                  update_if: Column | None = None,
                  insert: bool = True,
-                 insert_if: Column | None = None) -> DataFrame:
+                 insert_if: Column | None = None,
+                 check: bool = True) -> DataFrame:
     """MERGE ... WHEN MATCHED [AND c] UPDATE SET ... WHEN NOT MATCHED [AND c] INSERT *.
 
     One full outer join on ``keys`` with a presence flag per side (a null key
@@ -82,9 +83,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     ``update_set`` maps target column -> source column.  In ``update_if`` and
     ``insert_if`` refer to target columns as ``t.<name>`` and source columns
     as ``s.<name>``.  Raises :class:`AmbiguousMergeError` before anything is
-    computed if a target row matches several source rows.
+    computed if a target row matches several source rows (unless ``check``
+    is off because the caller already checked).
     """
-    check_unique_matches(target, source, keys)
+    if check:
+        check_unique_matches(target, source, keys)
     t = target.withColumn("__t", F.lit(True)).alias("t")
     s = source.withColumn("__s", F.lit(True)).alias("s")
     joined = t.join(s, _matching_keys("t", "s", keys), "full")

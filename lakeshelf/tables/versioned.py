@@ -341,9 +341,25 @@ class VersionedTable:
 
     def merge_upsert(self, source: DataFrame, keys: Sequence[str], update_set: Mapping[str, str],
                      update_if: Column | None = None, insert_if: Column | None = None) -> int:
-        """MERGE with a matched update and a not-matched insert, as one version."""
-        new = changes.merge_upsert(self.read(), source, keys, update_set, update_if, True, insert_if)
-        return self._rewrite(new, "MERGE", {"keys": list(keys), "update": dict(update_set)})
+        """MERGE with a matched update and a not-matched insert, as one version.
+
+        A source row can only match target rows in folders that hold its key,
+        so only those folders are merged and rewritten (with the inserted
+        rows); the other folders are carried over.  Ambiguous matches fail
+        before anything is written.
+        """
+        current = self.read()
+        changes.check_unique_matches(current, source, keys)
+        tagged = current.select(*keys, F.col("_metadata.file_path").alias("__file"))
+        files = {r[0] for r in tagged.join(source.select(*keys), list(keys), "left_semi")
+                 .select("__file").distinct().collect()}
+        dirs = list(self._entry()["dirs"])
+        touched = [d for d in dirs if any(f.startswith(d.rstrip("/") + "/") for f in files)]
+        kept = [d for d in dirs if d not in touched]
+        target = self._read_folders(touched) if touched else self.spark.createDataFrame([], self.schema())
+        new = changes.merge_upsert(target, source, keys, update_set, update_if, True, insert_if,
+                                   check=False)
+        return self._rewrite_some(new, kept, "MERGE", {"keys": list(keys), "update": dict(update_set)})
 
     def merge_insert_only(self, source: DataFrame, keys: Sequence[str], insert_if: Column | None = None) -> int:
         """MERGE ... WHEN NOT MATCHED INSERT *: appends only the new rows."""

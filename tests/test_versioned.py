@@ -168,3 +168,23 @@ def test_update_and_delete_rewrite_only_touched_folders(spark):
     want = sorted((i, n, s + 1 if n == "Thomas" else s) for i, n, s in EMPLOYEES if s is None or s >= 3000)
     assert rows(t.read()) == want
     assert rows(t.read(2)) == sorted(EMPLOYEES)
+
+
+def test_upsert_merge_rewrites_only_folders_with_matches(spark):
+    t = VersionedTable.create(spark, fresh(spark), SCHEMA, "staff")
+    t.append(spark.createDataFrame(EMPLOYEES[:3], SCHEMA))
+    t.append(spark.createDataFrame(EMPLOYEES[3:], SCHEMA))
+    before = list(t._entry()["dirs"])
+    src = spark.createDataFrame([(5, "Anna", 10.0), (7, "Zoe", 1.0), (None, "Nul", 2.0)], SCHEMA)
+    t.merge_upsert(src, ["id"], {"salary": "salary"},
+                   update_if=F.col("t.salary").isNull() & F.col("s.salary").isNotNull())
+    after = list(t._entry()["dirs"])
+    assert before[1] in after and before[2] not in after
+    want = sorted([(i, n, 10.0 if i == 5 else s) for i, n, s in EMPLOYEES] + [(7, "Zoe", 1.0), (None, "Nul", 2.0)],
+                  key=repr)
+    assert sorted((tuple(r) for r in t.read().collect()), key=repr) == want
+    dup = spark.createDataFrame([(1, "x", 1.0), (1, "y", 2.0)], SCHEMA)
+    from lakeshelf.operators.changes import AmbiguousMergeError
+    with pytest.raises(AmbiguousMergeError):
+        t.merge_upsert(dup, ["id"], {"salary": "salary"})
+    assert t.latest_version() == 3
