@@ -40,15 +40,23 @@ def remembered_schema(spark: SparkSession, schema_location: str, infer) -> T.Str
     return schema
 
 
-def stream_parquet_files(spark: SparkSession, path_glob: str, schema_location: str) -> DataFrame:
+# New files taken per micro-batch: a large backlog becomes several bounded
+# batches (each committed to the checkpoint) instead of one huge one.
+MAX_FILES_PER_TRIGGER = 10000
+
+
+def stream_parquet_files(spark: SparkSession, path_glob: str, schema_location: str,
+                         max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream each new Parquet file under ``path_glob`` once."""
     schema = remembered_schema(spark, schema_location, lambda: spark.read.parquet(path_glob).schema)
-    return spark.readStream.schema(schema).parquet(path_glob)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(path_glob))
 
 
-def stream_text_files(spark: SparkSession, path_glob: str) -> DataFrame:
+def stream_text_files(spark: SparkSession, path_glob: str,
+                      max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream each new text file once, one ``value`` row per line."""
-    return spark.readStream.text(path_glob)
+    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path_glob)
 
 
 # ------------------------------------------------------------ JSON columns
