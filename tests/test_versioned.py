@@ -188,3 +188,21 @@ def test_upsert_merge_rewrites_only_folders_with_matches(spark):
     with pytest.raises(AmbiguousMergeError):
         t.merge_upsert(dup, ["id"], {"salary": "salary"})
     assert t.latest_version() == 3
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_clustering_law_on_orders(spark, data_root, folder):
+    orders = spark.read.parquet(os.path.join(data_root, folder, "book_orders.parquet"))
+    t = VersionedTable.create_as(spark, fresh(spark), orders, "orders")
+    t.cluster_by(["customer_id"], num_files=8)
+    got = t.read()
+    assert got.count() == orders.count()
+    per_file = (got.groupBy(F.input_file_name().alias("f"))
+                .agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi"),
+                     F.count_if(F.col("customer_id").isNull()).alias("nulls")).collect())
+    spans = sorted((r["lo"], r["hi"]) for r in per_file if r["lo"] is not None)
+    for (_, hi1), (lo2, _) in zip(spans, spans[1:]):
+        assert hi1 <= lo2
+    with_nulls = [r for r in per_file if r["nulls"]]
+    first_lo = spans[0][0]
+    assert all(r["lo"] is None or r["lo"] == first_lo for r in with_nulls)
