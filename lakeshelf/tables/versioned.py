@@ -63,6 +63,11 @@ def _aware(ts: datetime) -> datetime:
     return ts.astimezone(timezone.utc)
 
 
+def _parent_folder(path: Column) -> Column:
+    """Folder of a file path (everything before the last '/')."""
+    return F.regexp_replace(path, r"/[^/]*$", "")
+
+
 def parse_version_spec(spec: str) -> tuple[str, int | None]:
     """Split ``name@v3`` or ``name VERSION AS OF 3`` into (name, 3)."""
     text = spec.strip()
@@ -323,9 +328,18 @@ class VersionedTable:
         dirs = list(self._entry()["dirs"])
         if where is None:
             return dirs, []
-        files = {r[0] for r in self.read().where(F.coalesce(where, F.lit(False)))
-                 .select(F.col("_metadata.file_path")).distinct().collect()}
-        touched = [d for d in dirs if any(f.startswith(d.rstrip("/") + "/") for f in files)]
+        matching = self.read().where(F.coalesce(where, F.lit(False)))
+        return self._touched(dirs, matching.select(_parent_folder(F.col("_metadata.file_path"))))
+
+    @staticmethod
+    def _touched(dirs: Sequence[str], parents: DataFrame) -> tuple[list[str], list[str]]:
+        """Split ``dirs`` by whether a folder in ``parents`` lies inside them.
+
+        Only distinct parent folders reach the driver, so the list is
+        bounded by the number of folders, not files."""
+        found = {r[0] for r in parents.distinct().collect()}
+        touched = [d for d in dirs
+                   if any(f == d.rstrip("/") or f.startswith(d.rstrip("/") + "/") for f in found)]
         kept = [d for d in dirs if d not in touched]
         return touched, kept
 
@@ -350,12 +364,9 @@ class VersionedTable:
         """
         current = self.read()
         changes.check_unique_matches(current, source, keys)
-        tagged = current.select(*keys, F.col("_metadata.file_path").alias("__file"))
-        files = {r[0] for r in tagged.join(source.select(*keys), list(keys), "left_semi")
-                 .select("__file").distinct().collect()}
-        dirs = list(self._entry()["dirs"])
-        touched = [d for d in dirs if any(f.startswith(d.rstrip("/") + "/") for f in files)]
-        kept = [d for d in dirs if d not in touched]
+        tagged = current.select(*keys, _parent_folder(F.col("_metadata.file_path")).alias("__folder"))
+        matching = tagged.join(source.select(*keys), list(keys), "left_semi").select("__folder")
+        touched, kept = self._touched(list(self._entry()["dirs"]), matching)
         target = self._read_folders(touched) if touched else self.spark.createDataFrame([], self.schema())
         new = changes.merge_upsert(target, source, keys, update_set, update_if, True, insert_if,
                                    check=False)
