@@ -84,3 +84,21 @@ def test_relative_path(spark):
     df = spark.createDataFrame([("file:/x/root/orders-raw/d/f.parquet",), ("file:/y/f.parquet",)], "p string")
     got = [r[0] for r in df.select(files.relative_path(F.col("p"), "file:/x/root")).collect()]
     assert got == ["orders-raw/d/f.parquet", None]
+
+
+def test_inventory_does_not_read_contents_and_row_counts_are_relative(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for day, name, n in (("2024-01-01", "00000.parquet", 3), ("2024-01-01", "00001.parquet", 2),
+                         ("2024-01-02", "00000.parquet", 4)):
+        staging = os.path.join(root, "staging", day + name)
+        spark.range(n).coalesce(1).write.parquet(staging)
+        part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        os.makedirs(os.path.join(root, "orders-raw", day), exist_ok=True)
+        os.rename(os.path.join(staging, part), os.path.join(root, "orders-raw", day, name))
+    inventory = ingestion.landing_inventory(spark, os.path.join(root, "orders-raw"))
+    plan = inventory._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    assert inventory.count() == 3
+    counts = {r["landing_file"]: r["rows"] for r in ingestion.landing_row_counts(spark, root).collect()}
+    assert counts == {"orders-raw/2024-01-01/00000.parquet": 3, "orders-raw/2024-01-01/00001.parquet": 2,
+                      "orders-raw/2024-01-02/00000.parquet": 4}
