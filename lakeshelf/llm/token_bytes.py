@@ -28,7 +28,8 @@ from lakeshelf.plans.inputs import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+#: Text whose words share one numbering: the more, the fewer words are asked for twice.
+BLOCK_BYTES = 24 << 20
 #: Text whose words one unit of work encodes.
 BUCKET_BYTES = 4 << 20
 
@@ -42,12 +43,17 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(1).compress(b"".join(a.tobytes() for a in arrays))
+def _packed(*arrays: np.ndarray, data: bytes = b"") -> bytes:
+    """Unsigned 32-bit numbers, then ``data``, compressed.  The numbers' low bytes
+    stand together, then the next ones, and so on, as those are alike."""
+    numbers = np.concatenate(arrays).astype("<u4")
+    return zstandard.ZstdCompressor(3).compress(len(numbers).to_bytes(8, "little") + numbers.view(np.uint8).reshape(-1, 4).T.tobytes() + data)
 
 
-def _unpacked(data: bytes, kind: type = np.uint32) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+def _unpacked(packed: bytes) -> tuple[np.ndarray, bytes]:
+    raw = zstandard.ZstdDecompressor().decompress(packed)
+    stop = 8 + 4 * int.from_bytes(raw[:8], "little")
+    return np.ascontiguousarray(np.frombuffer(raw[8:stop], np.uint8).reshape(4, -1).T).view("<u4").ravel(), raw[stop:]
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -88,19 +94,19 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN, do
 
     def place(noted: pa.Table, answers: pa.Table) -> pa.Table:
         row = noted.to_pylist()[0]
-        bucket = _unpacked(row["data"])
+        bucket, _ = _unpacked(row["data"])
         sizes, starts, ids, at = np.zeros(len(bucket), np.int64), np.zeros(len(bucket), np.int64), [], 0
         order = np.argsort(bucket, kind="stable")
         bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for number, data in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist()):
-            part = _unpacked(data)
+            part, _ = _unpacked(data)
             count = int(part[0])
             own = order[bounds[number]:bounds[number + 1]]
             sizes[own] = part[1:count + 1]
             starts[own] = at + np.cumsum(sizes[own]) - sizes[own]
             ids.append(part[count + 1:])
             at += len(ids[-1])
-        sequence = _unpacked(row["sequence"])
+        sequence, _ = _unpacked(row["sequence"])
         ids = np.concatenate(ids) if ids else sequence
         found = _gather(ids, starts[sequence], sizes[sequence])
         before = np.concatenate(([0], np.cumsum(sizes[sequence])))[np.concatenate(([0], np.cumsum(row["units"])))]
@@ -123,7 +129,13 @@ def _block(doc_ids: pa.Array, texts: pa.Array, buckets: int) -> pa.RecordBatch:
             number[unit] = len(number)
         counts.append(len(units))
         parts.append(np.fromiter(map(number.__getitem__, units), np.uint32, len(units)))
-    data, bounds = words.text_bytes(pa.array(number, pa.string()))
+    # The most frequent words get the smallest numbers.
+    sequence = np.concatenate([np.zeros(0, np.uint32), *parts])
+    frequent = np.argsort(-np.bincount(sequence, minlength=len(number)), kind="stable")
+    renumbered = np.empty(len(number), np.uint32)
+    renumbered[frequent] = np.arange(len(number))
+    units = list(number)
+    data, bounds = words.text_bytes(pa.array([units[i] for i in frequent], pa.string()))
     sizes = np.diff(bounds)
     names = words.word_names(data, bounds[:-1], bounds[1:])
     bucket = ((names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)
@@ -131,7 +143,7 @@ def _block(doc_ids: pa.Array, texts: pa.Array, buckets: int) -> pa.RecordBatch:
     heads = np.flatnonzero(np.concatenate(([True], np.diff(bucket[order]) > 0))) if len(order) else order
     asked = []
     for own in np.split(order, heads[1:]) if len(order) else []:
-        asked.append(_packed(np.array([len(own)], np.uint32), sizes[own].astype(np.uint32), _gather(data, bounds[own], sizes[own])))
+        asked.append(_packed(sizes[own], data=_gather(data, bounds[own], sizes[own]).tobytes()))
     block = int.from_bytes(os.urandom(8), "little") >> 1
     rest = [None] * len(asked)
     return pa.record_batch({
@@ -140,15 +152,14 @@ def _block(doc_ids: pa.Array, texts: pa.Array, buckets: int) -> pa.RecordBatch:
         "data": pa.array([_packed(bucket), *asked], pa.binary()),
         "doc_ids": pa.array([doc_ids.to_pylist(), *rest], pa.list_(pa.int64())),
         "units": pa.array([counts, *rest], pa.list_(pa.int64())),
-        "sequence": pa.array([_packed(*parts), *rest], pa.binary()),
+        "sequence": pa.array([_packed(renumbered[sequence]), *rest], pa.binary()),
     })
 
 
-def _words(data: bytes) -> list[bytes]:
-    raw = zstandard.ZstdDecompressor().decompress(data)
-    count = int.from_bytes(raw[:4], "little")
-    stops = (4 * (count + 1) + np.cumsum(np.frombuffer(raw, np.uint32, count, 4))).tolist()
-    return [raw[a:b] for a, b in zip([4 * (count + 1), *stops], stops)]
+def _words(packed: bytes) -> list[bytes]:
+    sizes, data = _unpacked(packed)
+    stops = np.cumsum(sizes, dtype=np.int64).tolist()
+    return [data[a:b] for a, b in zip([0, *stops], stops)]
 
 
 def decode(encoded: DataFrame, ranks: str | None = None, ids: str = "ids") -> DataFrame:
