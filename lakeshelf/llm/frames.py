@@ -30,6 +30,15 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(spark: SparkSession, df: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like ``stored``, in buckets by ``key``, so that grouping or joining by it
+    moves only the other side."""
+    path = run_folder(spark, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def text_size(docs: DataFrame, text: str) -> int:
     """Bytes of text in the whole table."""
     return docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0

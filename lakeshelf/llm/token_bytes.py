@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.llm import words
-from lakeshelf.llm.frames import stored, text_size
+from lakeshelf.llm.frames import stored_by, text_size
 from lakeshelf.llm.token_counts import tokenizer_file
 from lakeshelf.plans.inputs import read_table
 
@@ -32,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_BYTES = 24 << 20
 #: Text whose words one unit of work encodes.
 BUCKET_BYTES = 4 << 20
+#: Spark's own limit is 100,000; with more blocks than buckets, a task places several, one by one.
+MOST_TABLE_BUCKETS = 20_000
 
 _WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not 28 <= ord(c) < 32)
 #: A word with the space before it, or white space.  The split pattern never joins what this parts.
@@ -71,7 +73,8 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN, do
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(tokenizer_file(ranks, RANKS))
-    buckets = max(1, math.ceil(text_size(docs, text) / BUCKET_BYTES))
+    size = text_size(docs, text)
+    buckets = max(1, math.ceil(size / BUCKET_BYTES))
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +117,8 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN, do
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(np.diff(before)), "ids": pa.array([data[a:b] for a, b in zip(limits, limits[1:])], pa.binary())})
 
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    noted = stored(spark, source.mapInArrow(note, "block long, bucket int, data binary, doc_ids array<long>, units array<long>, sequence binary"), "token-blocks")
+    noted = source.mapInArrow(note, "block long, bucket int, data binary, doc_ids array<long>, units array<long>, sequence binary")
+    noted = stored_by(spark, noted, "token-blocks", "block", min(MOST_TABLE_BUCKETS, 1 + 2 * math.ceil(size / BLOCK_BYTES)))
     answers = noted.where("bucket >= 0").select("block", "bucket", "data").groupBy("bucket").applyInArrow(learn, "block long, bucket int, data binary")
     return noted.where("bucket < 0").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(place, "doc_id long, n_tokens long, ids binary")
 
