@@ -36,6 +36,8 @@ def remembered_schema(spark: SparkSession, schema_location: str, infer) -> T.Str
     if text:
         return T.StructType.fromJson(json.loads(text))
     schema = infer()
+    if not schema.fields:
+        raise ValueError("no usable row to take a schema from; deliver some first")
     fs.write_text(spark, path, schema.json())
     return schema
 
@@ -43,6 +45,10 @@ def remembered_schema(spark: SparkSession, schema_location: str, infer) -> T.Str
 # New files taken per micro-batch: a large backlog becomes several bounded
 # batches (each committed to the checkpoint) instead of one huge one.
 MAX_FILES_PER_TRIGGER = 10000
+# Spark skips files much older than the newest one it has seen, by default after
+# a week.  Late files must still be loaded, so the limit is a hundred years; the
+# checkpoint then remembers every file.  Archive loaded files of very large folders.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_parquet_files(spark: SparkSession, path_glob: str, schema_location: str,
@@ -50,13 +56,13 @@ def stream_parquet_files(spark: SparkSession, path_glob: str, schema_location: s
     """Stream each new Parquet file under ``path_glob`` once."""
     schema = remembered_schema(spark, schema_location, lambda: spark.read.parquet(path_glob).schema)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path_glob))
+            .option("maxFileAge", MAX_FILE_AGE).parquet(path_glob))
 
 
 def stream_text_files(spark: SparkSession, path_glob: str,
                       max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream each new text file once, one ``value`` row per line."""
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path_glob)
+    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE).text(path_glob)
 
 
 # ------------------------------------------------------------ JSON columns
