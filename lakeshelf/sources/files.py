@@ -89,9 +89,10 @@ def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
 
 
 def relative_path(file_uri: Column, root_uri: str) -> Column:
-    """Path of a file below ``root_uri`` (both as qualified URIs)."""
+    """Decoded path of a file below ``root_uri`` (both as encoded URIs)."""
     prefix = root_uri.rstrip("/") + "/"
-    return F.when(file_uri.startswith(prefix), F.substring(file_uri, len(prefix) + 1, 1 << 20))
+    below = F.replace(F.substring(file_uri, len(prefix) + 1, 1 << 20), F.lit("+"), F.lit("%2B"))
+    return F.when(file_uri.startswith(prefix), F.url_decode(below))
 
 
 def file_inventory(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

@@ -21,6 +21,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an encoded URI, the form in which Spark names a row's file."""
+    fs, p = _path(spark, path)
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(fs.makeQualified(p).toString()).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))

@@ -331,15 +331,17 @@ class VersionedTable:
         matching = self.read().where(F.coalesce(where, F.lit(False)))
         return self._touched(dirs, matching.select(_parent_folder(F.col("_metadata.file_path"))))
 
-    @staticmethod
-    def _touched(dirs: Sequence[str], parents: DataFrame) -> tuple[list[str], list[str]]:
+    def _touched(self, dirs: Sequence[str], parents: DataFrame) -> tuple[list[str], list[str]]:
         """Split ``dirs`` by whether a folder in ``parents`` lies inside them.
 
         Only distinct parent folders reach the driver, so the list is
         bounded by the number of folders, not files."""
         found = {r[0] for r in parents.distinct().collect()}
-        touched = [d for d in dirs
-                   if any(f == d.rstrip("/") or f.startswith(d.rstrip("/") + "/") for f in found)]
+        uris = {d: fs.as_uri(self.spark, d).rstrip("/") for d in dirs}
+        lost = [f for f in found if not any(f == u or f.startswith(u + "/") for u in uris.values())]
+        if lost:
+            raise RuntimeError(f"matching rows lie outside the table's folders: {lost[0]}")
+        touched = [d for d in dirs if any(f == uris[d] or f.startswith(uris[d] + "/") for f in found)]
         kept = [d for d in dirs if d not in touched]
         return touched, kept
 
