@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeshelf.sources import fs
 from lakeshelf.tables.versioned import VersionedTable
+from lakeshelf.workspace import run_folder
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool = True,
@@ -52,14 +54,30 @@ def ensure_table(spark: SparkSession, table: str, schema, comment: str | None =
 
 
 class CompleteBatchWriter:
-    """foreachBatch writer that replaces ``table`` with each batch's rows;
-    replaying a batch writes the same rows again."""
+    """foreachBatch writer that replaces ``table`` with each batch's rows.
+
+    A batch is written to a new folder, and the table is then pointed at it, so
+    readers see the old result or the new one, also if the batch fails midway.
+    Of the folders this writer made, the newest two stay: a reader may still be
+    in the older one.
+    """
 
     def __init__(self, table: str):
         self.table = table
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.insertInto(self.table, overwrite=True)
+        spark = batch.sparkSession
+        folder = run_folder(spark, "complete-result")
+        columns = spark.table(self.table).columns
+        batch.toDF(*columns).write.parquet(folder)
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(self.table)
+        self.written.append(folder)
+        for old in self.written[:-2]:
+            fs.delete_tree(spark, old)
+        self.written = self.written[-2:]
 
 
 def complete_to_table(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
