@@ -78,7 +78,7 @@ def test_profile_parse_agrees_with_paths_on_valid_profiles(spark, data_root, fol
     b = sorted((tuple(r) for r in paths.collect()), key=repr)
     assert len(a) == len(b)
     mismatched = [x for x, y in zip(a, b) if x != y]
-    assert len(mismatched) <= 0.01 * len(a), mismatched[:3]
+    assert not mismatched, mismatched[:3]
 
 
 def test_profile_sample_is_one_real_profile(spark, data_root):

@@ -12,8 +12,8 @@ from lakeshelf.tables.versioned import (RetentionTooShortError, SchemaMismatchEr
 
 SCHEMA = "id bigint, name string, salary double"
 # Six made-up employees, two of whose names start with an upper-case A.
-EMPLOYEES = [(1, "Adam", 3500.0), (2, "Sarah", 4020.5), (3, "John", 2999.0),
-             (4, "Thomas", 4000.3), (5, "Anna", None), (6, "aldo", 2500.0)]
+EMPLOYEES = [(1, "Ayumi", 5150.0), (2, "Petra", 6275.25), (3, "Ilkka", 2840.0),
+             (4, "Wiremu", 7310.75), (5, "Abena", None), (6, "aoife", 2215.0)]
 
 
 def fresh(spark):
@@ -133,7 +133,7 @@ def test_retention_keeps_folders_shared_with_current(spark):
 def test_insert_only_merge_appends_one_version(spark):
     t = build(spark)
     v = t.latest_version()
-    src = spark.createDataFrame([(1, "Adam", 1.0), (7, "Zoe", 1.0)], SCHEMA)
+    src = spark.createDataFrame([(1, "Ayumi", 1.0), (7, "Zoe", 1.0)], SCHEMA)
     t.merge_insert_only(src, ["id", "name"])
     t.merge_insert_only(src, ["id", "name"])
     assert t.latest_version() == v + 2
@@ -159,13 +159,13 @@ def test_update_and_delete_rewrite_only_touched_folders(spark):
     t.append(spark.createDataFrame(EMPLOYEES[:3], SCHEMA))
     t.append(spark.createDataFrame(EMPLOYEES[3:], SCHEMA))
     before = list(t._entry()["dirs"])
-    t.update({"salary": F.col("salary") + 1}, F.col("name") == "Thomas")
+    t.update({"salary": F.col("salary") + 1}, F.col("name") == "Wiremu")
     after = list(t._entry()["dirs"])
     assert before[1] in after and before[2] not in after and len(after) == 3
     t.delete(F.col("name") == "Nobody")
     assert list(t._entry()["dirs"]) == after
     t.delete(F.col("salary") < 3000)
-    want = sorted((i, n, s + 1 if n == "Thomas" else s) for i, n, s in EMPLOYEES if s is None or s >= 3000)
+    want = sorted((i, n, s + 1 if n == "Wiremu" else s) for i, n, s in EMPLOYEES if s is None or s >= 3000)
     assert rows(t.read()) == want
     assert rows(t.read(2)) == sorted(EMPLOYEES)
 
@@ -175,7 +175,7 @@ def test_upsert_merge_rewrites_only_folders_with_matches(spark):
     t.append(spark.createDataFrame(EMPLOYEES[:3], SCHEMA))
     t.append(spark.createDataFrame(EMPLOYEES[3:], SCHEMA))
     before = list(t._entry()["dirs"])
-    src = spark.createDataFrame([(5, "Anna", 10.0), (7, "Zoe", 1.0), (None, "Nul", 2.0)], SCHEMA)
+    src = spark.createDataFrame([(5, "Abena", 10.0), (7, "Zoe", 1.0), (None, "Nul", 2.0)], SCHEMA)
     t.merge_upsert(src, ["id"], {"salary": "salary"},
                    update_if=F.col("t.salary").isNull() & F.col("s.salary").isNotNull())
     after = list(t._entry()["dirs"])
