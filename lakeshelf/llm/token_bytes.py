@@ -13,6 +13,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from lakeshelf.plans.inputs import read_table
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose words share one numbering: the more, the fewer words are asked for twice.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 #: Text whose words one unit of work encodes.
 BUCKET_BYTES = 4 << 20
 #: Spark's own limit is 100,000; with more blocks than buckets, a task places several, one by one.
@@ -45,6 +46,12 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+@lru_cache(maxsize=1)
+def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+    """The library's encoder, built once per Python process."""
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=read_ranks(ranks), special_tokens={})
+
+
 def _packed(*arrays: np.ndarray, data: bytes = b"") -> bytes:
     """Unsigned 32-bit numbers, then ``data``, compressed.  The numbers' low bytes
     stand together, then the next ones, and so on, as those are alike."""
@@ -82,7 +89,7 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN, do
                 yield _block(batch.column(0)[first:last], batch.column(1)[first:last], buckets)
 
     def learn(table: pa.Table) -> pa.Table:
-        encoder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=read_ranks(content.value), special_tokens={})
+        encoder = _encoding(content.value, pattern)
         known: dict[bytes, list[int]] = {}
         answers = []
         for part in table["data"].to_pylist():
@@ -111,10 +118,10 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN, do
             at += len(ids[-1])
         sequence, _ = _unpacked(row["sequence"])
         ids = np.concatenate(ids) if ids else sequence
-        found = _gather(ids, starts[sequence], sizes[sequence])
-        before = np.concatenate(([0], np.cumsum(sizes[sequence])))[np.concatenate(([0], np.cumsum(row["units"])))]
-        data, limits = found.tobytes(), (4 * before).tolist()
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(np.diff(before)), "ids": pa.array([data[a:b] for a, b in zip(limits, limits[1:])], pa.binary())})
+        texts = np.split(sequence, np.cumsum(row["units"])[:-1])
+        found = [_gather(ids, starts[own], sizes[own]).tobytes() for own in texts]
+        counts = pa.array([len(f) // 4 for f in found], pa.int64())
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": counts, "ids": pa.array(found, pa.binary())})
 
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     noted = source.mapInArrow(note, "block long, bucket int, data binary, doc_ids array<long>, units array<long>, sequence binary")
