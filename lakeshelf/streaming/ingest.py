@@ -67,7 +67,7 @@ def stream_text_files(spark: SparkSession, path_glob: str,
 
 # ------------------------------------------------------------ JSON columns
 
-def _variant_kind(value: Column) -> Column:
+def variant_kind(value: Column) -> Column:
     """Top-level JSON type of a variant: BIGINT, STRING, ARRAY, OBJECT, ..."""
     return F.regexp_extract(F.schema_of_variant(value), r"^([A-Z]+)", 1)
 
@@ -102,7 +102,7 @@ def infer_json_schema(lines: DataFrame, line_col: str = "value", infer_types: bo
     """Columns of JSON-object lines, by vote (see the module docstring)."""
     objects = lines.where(is_json_object(F.col(line_col)))
     pairs = objects.select(F.explode(F.from_json(F.col(line_col), "map<string,variant>")).alias("key", "value"))
-    pairs = pairs.withColumn("kind", _variant_kind(F.col("value")))
+    pairs = pairs.withColumn("kind", variant_kind(F.col("value")))
     total = objects.count()
     if total == 0:
         return T.StructType([])
@@ -126,31 +126,42 @@ def infer_json_schema(lines: DataFrame, line_col: str = "value", infer_types: bo
     return T.StructType(fields)
 
 
-def parse_json_with_rescue(line: Column, schema: T.StructType) -> tuple[list[Column], Column]:
+def _fitting_type(dt: T.DataType) -> str:
+    """Pattern of the variant types whose values a column of type ``dt`` holds without loss."""
+    if isinstance(dt, T.ArrayType):
+        kinds = f"ARRAY<{_fitting_type(dt.elementType)}>"
+    elif isinstance(dt, T.StructType):
+        parts = [f"(?:`?{re.escape(f.name)}`?: {_fitting_type(f.dataType)}(?:, |(?=>)))?" for f in sorted(dt.fields, key=lambda f: f.name)]
+        kinds = f"OBJECT<{''.join(parts)}>"
+    else:
+        kinds = "|".join(k + r"(?:\(\d+, ?\d+\))?" for k in _accepted_kinds(dt))
+    return f"(?:VOID|{kinds})"
+
+
+def typed_columns(parsed: Column, raw: Column, schema: T.StructType) -> tuple[list[Column], Column]:
     """Typed columns of a JSON line, plus its rescued data.
 
-    Returns the list of typed column expressions (one per schema field) and
-    the ``_rescued_data`` expression: a JSON object of the keys that are not
-    columns (compared case-sensitively) or whose value has another JSON type
-    than the column, with their original values; null if there are none.
+    ``parsed`` is the line read with ``schema``, ``raw`` the line as a map of
+    variants; make both in a step of their own, so that each line is parsed
+    once.  Returns one column for each field of the schema and the
+    ``_rescued_data`` expression: a JSON object, null if empty, of the keys that
+    are not columns (compared case-sensitively) or whose value does not fit the
+    column, with their original values.  A value of another JSON type leaves its
+    column null.  If only something inside a value does not fit, such as one
+    field of a list's entry, the column keeps the rest.
     """
-    parsed = F.from_json(line, schema)
-    raw = F.from_json(line, "map<string,variant>")
-
     def fits(name: str, dt: T.DataType) -> Column:
         value = F.try_element_at(raw, F.lit(name))
-        kind = _variant_kind(value)
+        kind = variant_kind(value)
         return value.isNull() | (kind == F.lit("VOID")) | kind.isin(*_accepted_kinds(dt))
 
     columns = [F.when(fits(f.name, f.dataType), parsed.getField(f.name)).alias(f.name) for f in schema.fields]
-    accepted = F.create_map(*[x for f in schema.fields
-                              for x in (F.lit(f.name), F.array(*[F.lit(k) for k in _accepted_kinds(f.dataType)]))])
 
     def rescue(k: Column, v: Column) -> Column:
-        kinds = F.try_element_at(accepted, k)
-        kind = _variant_kind(v)
-        return F.when(kinds.isNull(), F.lit(True)).otherwise(
-            (kind != F.lit("VOID")) & ~F.array_contains(kinds, kind))
+        lost = F.lit(True)
+        for f in schema.fields:
+            lost = F.when(k == f.name, ~F.schema_of_variant(v).rlike(f"^{_fitting_type(f.dataType)}$")).otherwise(lost)
+        return lost
 
     rescued = F.map_filter(raw, rescue)
     return columns, F.when(F.size(rescued) > 0, F.to_json(rescued)).alias(RESCUED_COLUMN)

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshelf.streaming import feed, pipelines
 from lakeshelf.streaming.ingest import infer_json_schema
@@ -227,3 +228,19 @@ def test_replayed_batches_change_nothing(spark):
     first(batch, 0)
     spark.catalog.refreshTable(f"{ns}.first")
     assert sorted(tuple(r) for r in spark.table(f"{ns}.first").collect()) == [("1", "a.json"), ("2", "a.json")]
+
+
+def test_feed_rescues_what_does_not_fit_inside_books(spark):
+    schema = "order_id string, books array<struct<book_id string, quantity bigint, subtotal bigint>>"
+    # Made-up feed lines: well-formed books, an empty list, a null field, a text quantity, an unknown field, and no list.
+    books = ['[{"book_id":"B1","quantity":2,"subtotal":30}]', "[]", '[{"book_id":null,"quantity":1}]',
+             '[{"book_id":"B1","quantity":"3","subtotal":30}]', '[{"book_id":"B1","quantity":1,"subtotal":9},{"book_id":"B2","gift":true}]', '"B1"']
+    lines = spark.createDataFrame([(f'{{"order_id":"{i}","books":{b}}}', "f") for i, b in enumerate(books)], "value string, file string")
+    rows = feed.feed_bronze_rows(lines, StructType.fromDDL(schema), file_col=F.col("file"))
+    found = {r["order_id"]: r for r in rows.collect()}
+    assert [found[str(i)]["_rescued_data"] for i in range(3)] == [None] * 3
+    for i in (3, 4, 5):
+        assert json.loads(found[str(i)]["_rescued_data"]) == {"books": json.loads(books[i])}
+    assert [b["book_id"] for b in found["4"]["books"]] == ["B1", "B2"] and found["5"]["books"] is None
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2
