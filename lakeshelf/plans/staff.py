@@ -39,6 +39,26 @@ def staff_through_restore(spark: SparkSession, tables_dir: str) -> VersionedTabl
     return table
 
 
+def version_changes(table: VersionedTable, old: int, new: int, key: str = "id") -> DataFrame:
+    """Rows that differ between two versions of a table with one row per ``key``.
+
+    Returns the key, ``change`` (insert, update or delete, going from ``old`` to
+    ``new``), and every other column as old_ and new_ values.  What versions in
+    between did does not matter.
+    """
+    others = [c for c in table.read(new).columns if c != key]
+    before, after = (table.read(v).select(F.col(key).alias(f"{side}_key"), *[F.col(c).alias(f"{side}_{c}") for c in others])
+                     for v, side in ((old, "old"), (new, "new")))
+    same = F.lit(True)
+    for c in others:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = (F.when(F.col("old_key").isNull(), "insert").when(F.col("new_key").isNull(), "delete")
+              .when(~same, "update"))
+    met = before.join(after, F.col("old_key") == F.col("new_key"), "full_outer").withColumn("change", change)
+    values = [f"{side}_{c}" for c in others for side in ("old", "new")]
+    return met.where(F.col("change").isNotNull()).select(F.coalesce("old_key", "new_key").alias(key), "change", *values)
+
+
 def staff_salary_raise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows after raising A-names by 100 (version 2 of a versioned staff table)."""
     return staff_through_raise(spark, tables_dir).read()
