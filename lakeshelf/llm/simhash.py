@@ -113,16 +113,20 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, doc_i
 
     If that doc_id stands in several rows, one of them stays.  Rows with a null
     doc_id take no part and all stay.
+
+    Documents are matched with the ids that go, not with those that stay: there
+    are fewer, so whole texts are shuffled only if those are too many to broadcast.
     """
     spark = docs.sparkSession
-    known = docs.where(F.col(doc_id).isNotNull())
-    chosen = near_copy_groups(known, shingle, max_bits, doc_id, text).where("doc_id = component_id")
-    chosen = stored(spark, chosen.groupBy("doc_id").count().select(F.col("doc_id").alias("chosen_id"), "count"), "kept-documents")
-    same = docs[doc_id] == F.col("chosen_id")
-    kept = docs.join(chosen.where("count = 1"), same, "left_semi")
-    if not chosen.where("count > 1").isEmpty():
-        kept = kept.union(docs.join(chosen.where("count > 1"), same, "left_semi").dropDuplicates([doc_id]))
-    return kept.union(docs.where(F.col(doc_id).isNull()))
+    found = near_copy_groups(docs.where(F.col(doc_id).isNotNull()), shingle, max_bits, doc_id, text)
+    firsts = found.groupBy(F.col("doc_id").alias("listed_id")).agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("firsts"))
+    listed = stored(spark, firsts.where("firsts <> 1"), "near-copies")
+    same = docs[doc_id] == F.col("listed_id")
+    kept = docs.join(listed, same, "left_anti")
+    repeated = listed.where("firsts > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id]))
+    return kept
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
