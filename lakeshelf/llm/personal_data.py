@@ -6,13 +6,12 @@ number that appears without its country code later on.  Neighbouring words
 share a potential, and so do distant words of the same digits or letters.
 Messages pass along both kinds of links until the words of a document agree.
 
-The potentials are log ratios of counts, taken from documents in which the
+The potentials are log ratios of counts over all documents, in which the
 patterns serve as labels.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -159,26 +158,26 @@ class PersonalDataModel:
         return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))
 
 
-def train(docs: DataFrame, about_texts: int = 5000, doc_id: str = "doc_id", text: str = "text") -> PersonalDataModel:
-    """Take the potentials from about ``about_texts`` documents, chosen by a hash of their id.
+def train(docs: DataFrame, text: str = "text") -> PersonalDataModel:
+    """Take the potentials from all documents, so that formats found in only a few of them count too.
 
-    Only counts reach the driver, of at most a few thousand word shapes.
+    Spark sums the counts; only those of the word shapes and links reach the driver.
     """
-    share = max(1, math.ceil(docs.count() / about_texts))
-    sample = docs.where(F.pmod(F.xxhash64(doc_id), F.lit(share)) == 0).select(F.coalesce(text, F.lit("")).alias("text"))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            spans, rejected = zip(*map(pattern_spans, texts)) if texts else ((), ())
-            graph = _graph(texts, spans, rejected)
-            found = Counter(zip(["shape"] * len(graph.shape), graph.shape, graph.label.tolist(), graph.label.tolist()))
-            for name, links in (("chain", graph.chain), ("skip", graph.skip)):
-                found.update(("link", name, a, b) for a, b in graph.label[links].tolist())
-            columns = list(zip(*found)) or [(), (), (), ()]
-            yield pa.record_batch([*(pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))), pa.array(found.values(), pa.int64())], ["part", "name", "a", "b", "n"])
-
-    counts = sample.mapInArrow(count, "part string, name string, a long, b long, n long").groupBy("part", "name", "a", "b").agg(F.sum("n").alias("n")).collect()
+            for first, last in words.slices(batch.column(0)):
+                texts = [t or "" for t in batch.column(0)[first:last].to_pylist()]
+                spans, rejected = zip(*map(pattern_spans, texts))
+                graph = _graph(texts, spans, rejected)
+                labels = graph.label.tolist()
+                found.update(zip(["shape"] * len(labels), graph.shape, labels, labels))
+                for name, links in (("chain", graph.chain), ("skip", graph.skip)):
+                    found.update(("link", name, a, b) for a, b in graph.label[links].tolist())
+        columns = list(zip(*found)) or [(), (), (), ()]
+        yield pa.record_batch([*(pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))), pa.array(found.values(), pa.int64())], ["part", "name", "a", "b", "n"])
+
+    counts = docs.select(F.col(text)).mapInArrow(count, "part string, name string, a long, b long, n long").groupBy("part", "name", "a", "b").agg(F.sum("n").alias("n")).collect()
     shapes: dict[str, np.ndarray] = {}
     links = np.full((2, _OTHER + 1, _OTHER + 1), 1.0)
     for row in counts:

@@ -58,6 +58,14 @@ def test_a_number_is_found_again_without_its_country_code(model):
     assert found == [("phone", "+1 (555) 555-0199", True), ("phone", "555-0199", False)]
 
 
+def test_formats_of_a_single_document_are_learnt(spark, data_root):
+    numbers = ["20.7946.0958", "207.9460.958", "2079.460.958", "20794.60.958", "2.0794.60958", "20-7946.0958", "207-9460.958", "2079.460-958", "20794-60.958", "2-0794.60958"]
+    texts = [f"Call +44 {n} today. " * 3 + f"Later {n} answered." for n in numbers]
+    rare = spark.createDataFrame([(-i, t) for i, t in enumerate(texts, 1)], "doc_id long, text string")
+    found = find_spans(texts, train(read_table(spark, f"{data_root}/sf0.1", "documents").select("doc_id", "text").union(rare)))
+    assert [[t[a:b] for _, a, b, by_pattern in own if not by_pattern] for t, own in zip(texts, found)] == [[n] for n in numbers]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (None, ""), (3, "x@y.zz"), (3, "x@y.zz"), (4, "1" * 50_000), (5, "a" * 50_000 + "@" * 50_000), (6, "é 10.0.0.1, bob@mail.test!")]
     docs = spark.createDataFrame([(*r, "z") for r in rows], "doc_id long, text string, personal_data string")
