@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeshelf.llm.packing import best_fit, pack, packed_documents, token_pieces
 from lakeshelf.llm.token_counts import TOKENIZER
 from lakeshelf.plans.inputs import read_table
@@ -61,3 +62,13 @@ def test_odd_rows(spark):
     assert pack(token_pieces(docs.limit(0))).collect() == []
     with pytest.raises(ValueError):
         pack(token_pieces(docs, tokens=8), tokens=4)
+
+
+def test_the_prepared_sequences_hold_their_token_ids(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    found = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, small_dir).collect():
+        found[r["doc_id"]].append((r["start"], r["ids"]))
+    texts = [r["text"] for r in docs.orderBy("doc_id").collect()]
+    want = [[*e.ids, 1] for e in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(b"".join(ids for _, ids in sorted(found[d])), "<u4").tolist() for d in sorted(found)] == want
