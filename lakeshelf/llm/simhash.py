@@ -11,7 +11,7 @@ candidates are then compared bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.components import connected_components
-from lakeshelf.llm.frames import stored
+from lakeshelf.llm.frames import free_name, stored
 from lakeshelf.plans.inputs import read_table
 
 SEED = 42
@@ -98,37 +98,59 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, doc_i
     0.  A null doc_id is never a component's id, unless the component has no
     other.
     """
+    prints, rooted = _linked(docs, shingle, max_bits, doc_id, text)
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = rooted.join(least, "root").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _linked(docs: DataFrame, shingle: int, max_bits: int, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) of every row; and each fingerprint's smallest doc_id and the root of its component."""
     spark = docs.sparkSession
     prints = stored(spark, fingerprints(docs, shingle, doc_id, text), "fingerprints")
     classes = stored(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     roots = connected_components(spark, close_pairs(classes, max_bits))
     rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints, rooted
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each group of near copies.
+    """``docs`` with one row of each group of near copies: that of the smallest
+    doc_id, and of the smallest fingerprint if that id has several.
 
-    If that doc_id stands in several rows, one of them stays.  Rows with a null
-    doc_id take no part and all stay.
+    Rows are told apart by doc_id and fingerprint together, so different texts
+    under one doc_id all stay.  A row with a null doc_id stays only if its group
+    has no other id.
 
     Documents are matched with the ids that go, not with those that stay: there
     are fewer, so whole texts are shuffled only if those are too many to broadcast.
+    Only rows whose id is null or repeated are looked at one by one.
     """
     spark = docs.sparkSession
-    found = near_copy_groups(docs.where(F.col(doc_id).isNotNull()), shingle, max_bits, doc_id, text)
-    firsts = found.groupBy(F.col("doc_id").alias("listed_id")).agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("firsts"))
-    listed = stored(spark, firsts.where("firsts <> 1"), "near-copies")
-    same = docs[doc_id] == F.col("listed_id")
-    kept = docs.join(listed, same, "left_anti")
-    repeated = listed.where("firsts > 1")
-    if not repeated.isEmpty():
-        kept = kept.union(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id]))
+    prints, rooted = _linked(docs, shingle, max_bits, doc_id, text)
+    first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint")).alias("first")
+    firsts = rooted.groupBy("root").agg(first).select("first.first_id", F.col("first.fingerprint").alias("first_print"))
+    is_first = F.col("first_print").isNotNull() & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    found = prints.join(firsts, F.col("fingerprint") == F.col("first_print"), "left").groupBy(F.col("doc_id").alias("listed_id"))
+    counts = found.agg(F.count("*").alias("rows"), F.count_if(is_first).alias("firsts"))
+    listed = stored(spark, counts.where("listed_id is null or rows > 1 or firsts = 0"), "near-copies")
+    kept = docs.where(docs[doc_id].isNotNull()).join(listed, docs[doc_id] == F.col("listed_id"), "left_anti")
+    shared = listed.where("firsts > 0")
+    if not shared.isEmpty():
+        own = free_name(docs.columns, "own_print")
+        rows = docs.join(shared, docs[doc_id].eqNullSafe(F.col("listed_id")), "left_semi").withColumn(own, _prints_of(shingle)(F.col(text).cast("binary")))
+        rows = rows.join(firsts, (F.col(own) == F.col("first_print")) & rows[doc_id].eqNullSafe(F.col("first_id")), "left_semi")
+        kept = kept.union(rows.dropDuplicates([own]).drop(own))
     return kept
 
 
+def _prints_of(shingle: int) -> Callable[[Column], Column]:
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py() or b"", shingle) for t in texts], pa.int64())
+
+    return F.arrow_udf(of, "long")
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and the group of near
     copies (3 bits at most from link to link) that it belongs to."""

@@ -69,5 +69,15 @@ def test_odd_rows(spark):
     assert got == [(-1, -1), (-1, 3), (3, 3), (3, 3), (5, 3), (7, 7), (8, 7), (9, 7), (20, 20)]
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, -1, 3, 7, 20]
+    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 3, 7, 20]
     assert drop_near_copies(docs.where(F.lit(False))).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    rows = [(1, "red fox runs far away"), (1, "blue whale dives down deep"), (1, "Red fox runs far away"), (2, "blue whale dives down deep"),
+            (3, "green frog sits very still"), (4, "green frog sits very still"), (4, "old owl hoots all night"),
+            (None, "grey cat naps at noon"), (None, "grey cat naps at noon"), (None, "old owl hoots all night"), (None, "tall tree bends in wind")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [
+        (0, "grey cat naps at noon"), (0, "tall tree bends in wind"), (1, "blue whale dives down deep"), (1, "red fox runs far away"),
+        (3, "green frog sits very still"), (4, "old owl hoots all night")]
