@@ -36,6 +36,7 @@ PART_BYTES = 2 << 20
 COUNTED_WORDS = 200_000
 #: Positions whose pairs or triples are counted together.
 COUNTED_POSITIONS = 4 << 20
+ROWS_AT_ONCE = 1 << 16
 #: Strings in one trie, on average, and the room for their numbers; the strings are dealt by hash.
 TRIE_STRINGS, TRIE_NUMBERS = 1 << 18, 1 << 19
 #: Tries that a task holds at a time; more of them take further passes.
@@ -159,15 +160,27 @@ def _sequences(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
 
 def _counted(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """How often each key occurs, for some millions of positions at a time."""
-    waiting, size = [], 0
+    waiting = np.empty(COUNTED_POSITIONS, np.int64)
+    size = 0
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        own = waiting[:size]
+        own.sort()
+        heads = np.flatnonzero(np.diff(own, prepend=-1))
+        times = np.diff(heads, append=size)
+        for at in range(0, len(heads), ROWS_AT_ONCE):
+            part = slice(at, at + ROWS_AT_ONCE)
+            yield pa.record_batch([pa.array(own[heads[part]]), pa.array(times[part])], ["key", "count"])
+
     for key in keys:
-        waiting.append(key)
-        size += len(key)
-        if size > COUNTED_POSITIONS:
-            yield pa.record_batch(list(map(pa.array, np.unique(np.concatenate(waiting), return_counts=True))), ["key", "count"])
-            waiting, size = [], 0
-    if size:
-        yield pa.record_batch(list(map(pa.array, np.unique(np.concatenate(waiting), return_counts=True))), ["key", "count"])
+        while len(key):
+            some = key[:len(waiting) - size]
+            waiting[size:size + len(some)] = some
+            size, key = size + len(some), key[len(some):]
+            if size == len(waiting):
+                yield from counts()
+                size = 0
+    yield from counts()
 
 
 def _joint(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -238,7 +251,7 @@ def collocations(docs: DataFrame, least: int = 10, most_inside: int = 50, lang:
 
     pairs = total(sequences.mapInArrow(_pairs, "key long, count long")).select(half("key", 32).alias("first"), half("key", 0).alias("second"), "a")
     big_endian = F.unhex(F.concat(*(F.lpad(F.hex(c), 8, "0") for c in ("first", "second"))))
-    pairs = _numbered(pairs.withColumn("key", big_endian))
+    pairs = _numbered(stored(spark, pairs.withColumn("key", big_endian), "frequent-pairs"))
     triples = total(_scan(sequences, _stored_parts, pairs, _pair_windows, _triples, "key long, count long"))
 
     one = frequent.select(F.col("number").alias("first"), "lang", F.col("word").alias("word_1"), F.col("count").alias("f_1"))

@@ -44,10 +44,10 @@ class Trie:
 
 
 def _nodes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Parent and symbol of every node but the root (number 0), and each key's last node."""
+    """Parent and symbol of every node but the root (number 0), by parent, and each key's last node."""
     lengths = np.diff(bounds)
     keys = len(lengths)
-    own = np.zeros(keys, np.int64)
+    own = np.zeros(keys, np.int32)
     same = np.ones(keys, bool)
     same[:1] = False
     parents, symbols, count = [], [], 1
@@ -65,7 +65,7 @@ def _nodes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
         symbols.append(symbol[fresh])
         own[deep] = count - 1 + np.cumsum(fresh)
         count += int(fresh.sum())
-    return np.concatenate([np.zeros(0, np.int64), *parents]), np.concatenate([np.zeros(0, np.uint8), *symbols]), own
+    return np.concatenate([np.zeros(0, np.int32), *parents]), np.concatenate([np.zeros(0, np.uint8), *symbols]), own
 
 
 def build(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> Trie:
@@ -75,14 +75,13 @@ def build(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> Trie:
     the largest first; those that collide try again, in a longer array once few succeed.
     """
     parent, symbol, last = _nodes(data, bounds)
-    symbol = symbol.astype(np.int64)
-    order = np.argsort(parent, kind="stable")
-    family, first, size = np.unique(parent[order], return_index=True, return_counts=True)
+    first = np.flatnonzero(np.diff(parent, prepend=-1))
+    family, size = parent[first], np.diff(first, append=len(parent))
     length = _SYMBOLS + int(1.3 * len(parent)) + 1
     taken = np.zeros(length, bool)
     taken[0] = True
-    base_of = np.zeros(len(parent) + 1, np.int64)
-    slot_of = np.zeros(len(parent) + 1, np.int64)
+    base_of = np.zeros(len(parent) + 1, np.int32)
+    slot_of = np.zeros(len(parent) + 1, np.int32)
     rng = np.random.default_rng(0)
     for low, high in ((33, _SYMBOLS), (9, 32), (3, 8), (2, 2)):
         left = np.flatnonzero((size >= low) & (size <= high))
@@ -90,7 +89,7 @@ def build(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> Trie:
             base = rng.integers(1, len(taken) - _SYMBOLS, len(left)) if low < 33 else len(taken) - _SYMBOLS + _SYMBOLS * np.arange(len(left))
             taken = np.concatenate((taken, np.zeros(max(0, int(base.max()) + _SYMBOLS - len(taken)), bool)))
             member = np.repeat(np.arange(len(left)), size[left])
-            child = order[np.repeat(first[left] - np.cumsum(size[left]) + size[left], size[left]) + np.arange(len(member))]
+            child = np.repeat(first[left] - np.cumsum(size[left]) + size[left], size[left]) + np.arange(len(member))
             slot = base[member] + symbol[child]
             claims, index = np.unique(slot, return_index=True)
             won = np.zeros(len(slot), bool)
@@ -104,7 +103,7 @@ def build(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> Trie:
             if good.mean() < 0.05:
                 taken = np.concatenate((taken, np.zeros(len(taken) // 16, bool)))
     single = np.flatnonzero(size == 1)
-    child = order[first[single]]
+    child = first[single]
     free = np.flatnonzero(~taken[_SYMBOLS:])[:len(single)] + _SYMBOLS
     if len(free) < len(single):
         free = np.concatenate((free, len(taken) + np.arange(len(single) - len(free))))
