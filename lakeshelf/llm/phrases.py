@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ PART_BYTES = 2 << 20
 COUNTED_WORDS = 200_000
 #: Positions whose pairs or triples are counted together.
 COUNTED_POSITIONS = 4 << 20
-ROWS_AT_ONCE = 1 << 16
+#: Positions of the whole corpus whose counts are added up together.
+BUCKET_POSITIONS = 2 << 20
 #: Strings in one trie, on average, and the room for their numbers; the strings are dealt by hash.
 TRIE_STRINGS, TRIE_NUMBERS = 1 << 18, 1 << 19
 #: Tries that a task holds at a time; more of them take further passes.
@@ -158,8 +160,18 @@ def _sequences(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
         yield _batch((b"", numbers.astype(">i4").tobytes(), b""))
 
 
-def _counted(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """How often each key occurs, for some millions of positions at a time."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed; their low bytes stand together, then the next ones, as those are alike."""
+    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _counted(keys: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs, for some millions of positions at a time: a row of keys and counts for each bucket."""
     waiting = np.empty(COUNTED_POSITIONS, np.int64)
     size = 0
 
@@ -167,10 +179,12 @@ def _counted(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         own = waiting[:size]
         own.sort()
         heads = np.flatnonzero(np.diff(own, prepend=-1))
-        times = np.diff(heads, append=size)
-        for at in range(0, len(heads), ROWS_AT_ONCE):
-            part = slice(at, at + ROWS_AT_ONCE)
-            yield pa.record_batch([pa.array(own[heads[part]]), pa.array(times[part])], ["key", "count"])
+        found, times = own[heads], np.diff(heads, append=size)
+        bucket = (words.mix(found.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if size else []:
+            row = (_packed(np.diff(found[part], prepend=0)), _packed(times[part]))
+            yield pa.record_batch([pa.array(bucket[part[:1]]), *(pa.array([v], pa.binary()) for v in row)], ["bucket", "keys", "counts"])
 
     for key in keys:
         while len(key):
@@ -183,19 +197,33 @@ def _counted(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield from counts()
 
 
+def _summed(counted: DataFrame, least: int) -> DataFrame:
+    """The keys (key, a) that occur ``least`` times or more in the whole corpus."""
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(_unpacked(k)) for k in table["keys"].to_pylist()])
+        times = np.concatenate([_unpacked(c) for c in table["counts"].to_pylist()])
+        order = np.argsort(keys, kind="stable")
+        heads = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        total = np.add.reduceat(times[order], heads)
+        return pa.table({"key": keys[order][heads][total >= least], "a": total[total >= least]})
+
+    return counted.groupBy("bucket").applyInArrow(add, "key long, a long")
+
+
 def _joint(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Both numbers in one, where neither is 0."""
     both = (left > 0) & (right > 0)
     return left[both].astype(np.int64) << 32 | right[both]
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = (data.view(">i4") for _, data, _ in _stored_parts(batches))
-    return _counted(_joint(n[:-1], n[1:]) for n in numbers)
+    return _counted((_joint(n[:-1], n[1:]) for n in numbers), buckets)
 
 
-def _triples(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
-    return _counted(_joint(np.where(found[1:] > 0, found[:-1], 0), data.view(">i4")[2:]) for _, data, found in parts if len(found) > 1)
+def _triples(buckets: int, parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
+    return _counted((_joint(np.where(found[1:] > 0, found[:-1], 0), data.view(">i4")[2:]) for _, data, found in parts if len(found) > 1), buckets)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -243,16 +271,17 @@ def collocations(docs: DataFrame, least: int = 10, most_inside: int = 50, lang:
     frequent = _numbered(counts.where(F.col("count") >= least).withColumn("key", F.encode(F.concat("lang", F.lit("\n"), "word"), "UTF-8")))
     sequences = _scan(source, _texts, frequent, _word_windows, _sequences, PART_SCHEMA)
 
-    def total(counted: DataFrame) -> DataFrame:
-        return counted.groupBy("key").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("n"))
+    buckets = math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / BUCKET_POSITIONS)
+    counted = "bucket int, keys binary, counts binary"
 
     def half(key: str, shift: int):
         return F.shiftright(key, shift).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
 
-    pairs = total(sequences.mapInArrow(_pairs, "key long, count long")).select(half("key", 32).alias("first"), half("key", 0).alias("second"), "a")
+    pairs = _summed(sequences.mapInArrow(partial(_pairs, buckets), counted), least).select(half("key", 32).alias("first"), half("key", 0).alias("second"), "a")
     big_endian = F.unhex(F.concat(*(F.lpad(F.hex(c), 8, "0") for c in ("first", "second"))))
     pairs = _numbered(stored(spark, pairs.withColumn("key", big_endian), "frequent-pairs"))
-    triples = total(_scan(sequences, _stored_parts, pairs, _pair_windows, _triples, "key long, count long"))
+    triples = _summed(_scan(sequences, _stored_parts, pairs, _pair_windows, partial(_triples, buckets), counted), least)
 
     one = frequent.select(F.col("number").alias("first"), "lang", F.col("word").alias("word_1"), F.col("count").alias("f_1"))
     two = frequent.select(F.col("number").alias("second"), F.col("word").alias("word_2"), F.col("count").alias("f_2"))
@@ -268,7 +297,6 @@ def collocations(docs: DataFrame, least: int = 10, most_inside: int = 50, lang:
     cuts = threes.selectExpr("*", f"{_score('f_123', 'f_1', 'f_23')} as score_1", f"{_score('f_123', 'a', 'f_3')} as score_2")
     long = cuts.selectExpr("lang", "concat_ws(' ', word_1, word_2, word_3) as phrase", "f_123 as a", "if(score_1 <= score_2, f_1, a) as l",
                            "if(score_1 <= score_2, f_23, f_3) as r", "least(score_1, score_2) as score")
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("n"))
     return short.unionByName(long).join(sizes, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -53,7 +53,7 @@ def odd_rows():
 @pytest.mark.parametrize("tight", [False, True])
 def test_odd_rows(spark, monkeypatch, tight):
     if tight:  # several tries, passes and parts, as with a large corpus
-        for name, value in (("TRIE_STRINGS", 3), ("TRIES_AT_ONCE", 2), ("PART_BYTES", 100), ("COUNTED_WORDS", 5), ("COUNTED_POSITIONS", 20)):
+        for name, value in (("TRIE_STRINGS", 3), ("TRIES_AT_ONCE", 2), ("PART_BYTES", 100), ("COUNTED_WORDS", 5), ("COUNTED_POSITIONS", 20), ("BUCKET_POSITIONS", 5000)):
             monkeypatch.setattr(phrases, name, value)
     docs = spark.createDataFrame([(t, lang, 1) for lang, t in odd_rows()], "text string, lang string, a int")
     got = {(r["lang"], r["phrase"], r["a"], r["l"], r["r"], r["n"], r["score"]) for r in phrases.collocations(docs, least=6).collect()}
