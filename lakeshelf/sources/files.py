@@ -28,8 +28,9 @@ CSV_EXPORT_OPTIONS = {
 # Reading with the export options: an unquoted empty field is null and a
 # quoted empty field ("") is the empty string.  Spark maps a field equal to
 # ``nullValue`` to null, and the writer's default nullValue is the empty
-# string, so readers name a marker that no value holds instead.
-CSV_READ_OPTIONS = {**CSV_EXPORT_OPTIONS, "nullValue": "\u0000"}
+# string, so readers name a marker that no value holds instead.  Quoted values
+# may hold line breaks, so a file is read as a whole, by one task.
+CSV_READ_OPTIONS = {**CSV_EXPORT_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "lineSep": "\n"}
 
 BOOK_SCHEMA = "book_id string, title string, author string, category string, price double"
 

@@ -27,6 +27,13 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(fs.makeQualified(p).toString()).toUri().toString()
 
 
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """An encoded URI as a path for Spark's readers, which take some characters for patterns."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
+    return "".join("\\" + c if c in "\\{}[]*?" else c for c in path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))

@@ -39,6 +39,17 @@ def test_csv_round_trip_is_exact(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(BOOKS)
 
 
+def test_csv_values_keep_their_line_breaks(spark):
+    # Made-up values with every character that a delimited file treats specially.
+    rows = [("B06", "two\nlines; \"and\r\na third\"", "back\\slash\\", "\n", 1.0), ("B07", "\r", "", None, None), ("B08", '"', '\\"', ";\n;", 2.0)]
+    path = folder()
+    files.write_csv(spark.createDataFrame(rows, files.BOOK_SCHEMA).coalesce(1), path)
+    ns, _ = create_run_namespace(spark, "lines")
+    assert sorted(tuple(r) for r in files.read_csv_typed(spark, path).collect()) == rows
+    doubled = ingestion.external_books_refresh(spark, path, f"{ns}.books")
+    assert sorted(tuple(r) for r in doubled.collect()) == sorted(rows * 2)
+
+
 def test_export_glob_skips_other_files(spark):
     path = folder()
     export(spark, path)
