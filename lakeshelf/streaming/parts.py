@@ -8,8 +8,11 @@ is lost or doubled, and a reader sees whole parts only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshelf.sources import fs
+
 
 def _columns(fields: list[T.StructField]) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
@@ -35,3 +38,17 @@ def part_table(spark: SparkSession, table: str, schema: T.StructType) -> str:
 def write_part(rows: DataFrame, location: str, name: str) -> None:
     """Write one part, replacing what an earlier attempt left of it."""
     rows.write.mode("overwrite").parquet(f"{location}/part-{name}")
+
+
+def part_names(spark: SparkSession, location: str) -> list[str]:
+    """Names of the parts written so far, in order."""
+    return sorted(path.rsplit("/part-", 1)[1] for path, _ in fs.list_dirs(spark, location) if "/part-" in path)
+
+
+def read_part(spark: SparkSession, table: str, location: str, name: str) -> DataFrame:
+    return spark.read.schema(spark.table(table).schema).parquet(f"{location}/part-{name}")
+
+
+def newest_rows(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Of the rows with equal ``keys``, the one of the highest ``order``; nulls are keys like others."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
