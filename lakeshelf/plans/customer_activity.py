@@ -39,7 +39,8 @@ def orders_profile_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- sessions
 
-SESSION_GAP = "24 hours"
+#: Spark also joins sessions that only touch, and order times are whole seconds: less than 24 hours.
+SESSION_GAP = "86399 seconds"
 
 
 def order_sessions(orders: DataFrame) -> DataFrame:

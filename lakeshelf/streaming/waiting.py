@@ -24,7 +24,7 @@ MOST_DAYS = 30
 WAITING_SCHEMA = "order_id string, customer_id string, delivered_on date"
 DECIDED_SCHEMA = f"{WAITING_SCHEMA}, status string, released_on date"
 #: Stands for a customer who was there before all orders.
-ALWAYS = date(1, 1, 1)
+ALWAYS = date(1900, 1, 1)
 
 
 def customer_arrivals(customers: DataFrame) -> DataFrame:
