@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in gone])
 
 
+def shielded(docs: DataFrame, names: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``step``, which uses columns of these names; ``docs`` keeps its own."""
+    clashing = [c for c in docs.columns if c.lower() in {n.lower() for n in names}]
+    hidden = {c: free_name([*docs.columns, *names], f"own_{c}") for c in clashing}
+    after = step(docs.withColumnsRenamed(hidden))
+    return after.select([F.col(f"`{hidden.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared job folder and read again, so that later
     steps read it instead of computing it anew, also after a lost executor."""

@@ -3,8 +3,7 @@
 Known licence sentences have identifiers; a rule names a licence by the
 identifiers that must follow one another.  Sentences are compared by their words
 alone, so case, punctuation, comment signs and the breaks of wrapped lines do not
-matter.  Only recognised sentences leave their row, so what is grouped by
-document is a tiny part of the text.
+matter.  Each row is looked at by itself, so no text is shuffled.
 
 Only DataFrame functions are used.
 """
@@ -65,6 +64,8 @@ RULES = [
     ("CC0-1.0", ["cc0-1.0-notice"]),
     ("Proprietary", ["all-rights"]),
 ]
+#: Counts only where no other licence is stated.
+OTHERWISE = "Proprietary"
 # The GNU notices start with "... is free software:", which ends a line or part of a sentence.
 for _short, _long, _version in [("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Library General", "2.0"), ("LGPL", "Lesser General", "2.1"),
                                 ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")]:
@@ -110,17 +111,16 @@ def _pattern(spelling: str) -> str:
 
 def scan_licences(docs: DataFrame, sentences: dict[str, str] | None = None, rules: list[tuple[str, list[str]]] | None = None,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, licences, sentences) for every doc_id with a recognised sentence.
+    """(doc_id, licences, sentences) for every row with a recognised sentence.
 
     ``sentences`` lists the identifiers found, in their order in the text, and
     ``licences`` those whose rule they fulfil, sorted, each once; it is empty if
-    the sentences fulfil no rule.  A sentence ends at a blank line, or at a stop,
+    the sentences fulfil no rule.  "Proprietary" stands only where no other licence does.  A sentence ends at a blank line, or at a stop,
     question or exclamation mark before white space.  A known sentence may also
     begin or end at a line's end, a colon or a semicolon, as headings have no
     stop, and may be wrapped over any number of lines.  Of several that begin at
-    one place the longest counts.  Rows with the same doc_id are read as one
-    document, one row after the other; a null doc_id stands for one too.  Null
-    and empty texts have no sentences.
+    one place the longest counts.  Each row is a document of its own, whatever its
+    doc_id.  Null and empty texts have no sentences.
     """
     known = {name: _pattern(s) for name, s in (SENTENCES if sentences is None else sentences).items()}
     longest_first = "|".join(sorted(known.values(), key=len, reverse=True))
@@ -128,10 +128,11 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] | None = None, rule
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), _ENDS, _END), rf"[^\p{{L}}\p{{Nd}}{_BREAKS}{_END}]+", " ")
     parts = docs.select(F.col(doc_id).alias("doc_id"), F.regexp_extract_all(plain, F.lit(sentence), F.lit(1)).alias("found"))
     names = F.transform("found", lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in known.items()]))
-    found = parts.where(F.size("found") > 0).groupBy("doc_id").agg(F.flatten(F.array_sort(F.collect_list(names))).alias("sentences"))
+    found = parts.where(F.size("found") > 0).select("doc_id", names.alias("sentences"))
     sequence = F.concat(F.lit("\n"), F.array_join("sentences", "\n"), F.lit("\n"))
     met = [F.when(sequence.contains("\n" + "\n".join(needed) + "\n"), F.lit(name)) for name, needed in (RULES if rules is None else rules)]
-    return found.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*met)))).alias("licences"), "sentences")
+    licences = found.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*met)))).alias("licences"), "sentences")
+    return licences.withColumn("licences", F.when(F.size("licences") > 1, F.array_remove("licences", OTHERWISE)).otherwise(F.col("licences")))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ class WordEncoder:
     for at most ``remembered`` words.
     """
 
-    def __init__(self, definition: bytes | str, remembered: int = 1_000_000):
+    def __init__(self, definition: bytes | str, remembered: int = 400_000):
         tokenizer = json.loads(definition)
         model = tokenizer["model"]
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]

@@ -105,7 +105,7 @@ def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, at
         raise ValueError("by must be norm or dot")
     documents = documents or tokens
     attention = attention or float(tokens) ** 2
-    pieces = stored(pieces.sparkSession, pieces.drop("sequence_id", "offset"), "token-pieces")
+    pieces = stored(pieces.sparkSession, pieces.drop("sequence_id", "offset", "pack_group"), "token-pieces")
     size, longest = pieces.agg(F.count("*"), F.max("length")).first()
     if longest and (longest > tokens or longest ** 2 > attention):
         raise ValueError(f"a piece of {longest} tokens fits no sequence")
@@ -116,7 +116,7 @@ def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, at
         sequence += table["pack_group"][0].as_py() << 32
         return table.drop_columns(["pack_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("pack_group").applyInArrow(place, f"{schema}, sequence_id long, offset long")
 

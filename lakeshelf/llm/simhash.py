@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.components import connected_components
-from lakeshelf.llm.frames import free_name, stored
+from lakeshelf.llm.frames import free_name, shielded, stored
 from lakeshelf.plans.inputs import read_table
 
 SEED = 42
@@ -126,6 +126,10 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, doc_i
     are fewer, so whole texts are shuffled only if those are too many to broadcast.
     Only rows whose id is null or repeated are looked at one by one.
     """
+    return shielded(docs, ["listed_id", "rows", "firsts", "first_id", "first_print"], lambda own: _first_of_groups(own, shingle, max_bits, doc_id, text))
+
+
+def _first_of_groups(docs: DataFrame, shingle: int, max_bits: int, doc_id: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     prints, rooted = _linked(docs, shingle, max_bits, doc_id, text)
     first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint")).alias("first")

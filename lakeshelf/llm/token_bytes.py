@@ -30,7 +30,7 @@ from lakeshelf.plans.inputs import read_table
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose words share one numbering: the more, the fewer words are asked for twice.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: Text whose words one unit of work encodes.
 BUCKET_BYTES = 4 << 20
 #: Spark's own limit is 100,000; with more blocks than buckets, a task places several, one by one.
@@ -56,7 +56,7 @@ def _packed(*arrays: np.ndarray, data: bytes = b"") -> bytes:
     """Unsigned 32-bit numbers, then ``data``, compressed.  The numbers' low bytes
     stand together, then the next ones, and so on, as those are alike."""
     numbers = np.concatenate(arrays).astype("<u4")
-    return zstandard.ZstdCompressor(3).compress(len(numbers).to_bytes(8, "little") + numbers.view(np.uint8).reshape(-1, 4).T.tobytes() + data)
+    return zstandard.ZstdCompressor(6).compress(len(numbers).to_bytes(8, "little") + numbers.view(np.uint8).reshape(-1, 4).T.tobytes() + data)
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, bytes]:

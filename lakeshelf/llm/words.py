@@ -14,7 +14,7 @@ import pyarrow as pa
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_NAMES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

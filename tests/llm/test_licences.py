@@ -28,10 +28,15 @@ def test_rules_and_odd_rows(spark):
             (6, "Released under the MIT License. " * 3), (7, "The MIT License is not named here.")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, sentences string")
     got = {r["doc_id"]: (r["licences"], len(r["sentences"])) for r in scan_licences(docs).collect()}
-    assert got == {1: (["Apache-2.0"], 2), 2: ([], 2), 5: (["MIT", "Proprietary"], 2), 6: (["MIT"], 3)}
+    assert got == {1: (["Apache-2.0"], 2), 2: ([], 2), 5: (["MIT"], 2), 6: (["MIT"], 3)}
     assert scan_licences(docs.limit(0)).collect() == []
 
 
+def test_rights_reserved_beside_a_licence(spark):
+    docs = spark.createDataFrame([(None, "Copyright Example. All rights reserved.\n\n" + "\n".join(parts)) for parts in (NOTICES["BSD-3-Clause"], [])] * 2, "doc_id long, text string")
+    assert sorted(r["licences"] for r in scan_licences(docs).collect()) == [["BSD-3-Clause"]] * 2 + [["Proprietary"]] * 2
+
+
 WARRANTY = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.'
 BSD = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",

@@ -2,14 +2,25 @@
 All addresses and numbers here are made up for the tests."""
 
 import re
+import time
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeshelf.llm.personal_data import KINDS, document_personal_data, find_personal_data, find_spans, mask_personal_data, pattern_spans, train
+from lakeshelf.llm.personal_data import KINDS, PersonalDataModel, document_personal_data, find_personal_data, find_spans, mask_personal_data, pattern_spans, train
 from lakeshelf.plans.inputs import read_table
 
+
+
+def test_long_texts_without_spaces_take_seconds():
+    text = "漢字" * 500_000
+    started = time.monotonic()
+    assert find_spans([f"{text} 1 {text}"], PersonalDataModel({}, np.zeros(5), np.zeros((2, 5, 5)))) == [[]]
+    assert time.monotonic() - started < 10
+
+
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
 

@@ -73,6 +73,12 @@ def test_odd_rows(spark):
     assert drop_near_copies(docs.where(F.lit(False))).count() == 0
 
 
+def test_any_other_column_names(spark):
+    docs = spark.createDataFrame([(i, t, "a", "b", i) for i, t in ODD * 2], "doc_id long, text string, listed_id string, first_id string, rows long")
+    assert drop_near_copies(docs).columns == docs.columns
+    assert drop_near_copies(docs).count() == 4
+
+
 def test_rows_that_share_an_id_or_have_none(spark):
     rows = [(1, "red fox runs far away"), (1, "blue whale dives down deep"), (1, "Red fox runs far away"), (2, "blue whale dives down deep"),
             (3, "green frog sits very still"), (4, "green frog sits very still"), (4, "old owl hoots all night"),
