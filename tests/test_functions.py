@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshelf.functions import email
 from lakeshelf.functions.json import json_path, parse_with_sample
 from lakeshelf.functions.time import epoch_utc_date, epoch_utc_day_start, parse_update_time
+from lakeshelf.streaming.feed import columns_except
 from lakeshelf.workspace import create_run_namespace
 
 # Made-up addresses covering the edge cases of both functions.
@@ -80,3 +82,10 @@ def test_time_functions_do_not_depend_on_session_zone(spark):
                         None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_leaving_out_an_unknown_column_is_an_error(spark):
+    df = spark.range(1).selectExpr("id AS a", "id AS b")
+    assert columns_except(df, "a") == ["b"]
+    with pytest.raises(ValueError, match="c"):
+        columns_except(df, "a", "c")
