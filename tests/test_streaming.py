@@ -76,6 +76,10 @@ def test_medallion_hops_equal_the_batch_answer(spark):
     assert got == sorted(tuple(r) for r in batch.collect())
     # Order 1 twice and order 5, each joined to both profile rows of C1, and order 2.
     assert spark.table(f"{ns}.silver").count() == 7
+    with open(f"{root}/cp/s/_joined_until") as kept:
+        until = int(kept.read())
+    assert pipelines.written_since(bronze, until).rdd.getNumPartitions() == 0  # no file is opened
+    assert pipelines.written_since(bronze, 0).count() == len(everything)
 
 
 def test_stream_dedup_keeps_first_arrival(spark):
