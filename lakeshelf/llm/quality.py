@@ -14,43 +14,48 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.frames import stored
 from lakeshelf.plans.inputs import read_table
 
-#: Frequent words of each language; only their lower-case spelling is counted.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "des"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "que"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "se", "del", "un"],
-}
-#: Characters of each kind; the others count together.  Digits are among these,
-#: as one long number in a short text says little about it.
-CHARACTER_KINDS = {"capital": r"\p{Lu}", "sentence": r"[.,;:!?'\x22()-]", "symbol": r"[#*$%&|<>=_~^+@/\\{}\[\]]"}
+#: Characters of each kind; the others, such as small Latin letters, count together.
+CHARACTER_KINDS = {"capital": r"\p{Lu}", "sentence": r"[.,;:!?'\x22()-]", "symbol": r"[#*$%&|<>=_~^+@/\\{}\[\]]", "digit": r"\p{Nd}",
+                   "script": r"[\p{L}&&[^\p{IsLatin}\p{Lu}]]"}
+COMMON_WORDS = 10
 _WHITE = " \t\n\x0b\x0c\r"
 WINDOW = 5
 
 
-def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Counts for each document: words, symbols, repeats, kinds of characters and common words.
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The words in small letters that most documents of each language hold, most frequent first.
 
-    A null text counts as empty.  Every count is made within the document's own
-    row, so nothing is shuffled.
+    All documents count, each once for a word, so that no single text can put its own words in.
+    """
+    words = F.array_distinct(F.split(F.col(text), r"[\x20\x09-\x0D]+"))
+    found = (docs.select(F.col(lang).alias("of_lang"), F.explode(words).alias("word")).where(F.col("word").rlike(r"^[\p{L}&&[^\p{Lu}]]+$"))
+             .groupBy("of_lang", "word").agg(F.count(F.lit(1)).alias("documents")))
+    frequent_first = Window.partitionBy("of_lang").orderBy(F.desc("documents"), "word")
+    return (found.withColumn("place", F.row_number().over(frequent_first)).where(F.col("place") <= COMMON_WORDS)
+            .groupBy("of_lang").agg(F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("known")))
+
+
+def measure(docs: DataFrame, common: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """Counts for each document: words, symbols, repeats, kinds of characters and ``common`` words of its language.
+
+    A null text counts as empty; documents without a language are compared with
+    each other.  Every count is made within the document's own row.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    names = sorted({w for known in COMMON_WORDS.values() for w in known})
-    common = F.create_map(*[x for name, known in COMMON_WORDS.items() for x in (F.lit(name), F.array(*map(F.lit, known)))])
     # Each step is a column that the next one uses more than once, so that Spark computes it once.
     steps = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), value.alias("whole"))
+    steps = steps.join(common, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     steps = steps.withColumn("text", F.btrim("whole", F.lit(_WHITE)))
     steps = steps.withColumn("words", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split("text", r"[\x20\x09-\x0D]+")))
     steps = steps.withColumn("lines", F.filter(F.split("whole", "\n"), lambda x: F.btrim(x, F.lit(_WHITE)) != ""))
-    steps = steps.withColumn("rest", F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", ""))
-    steps = steps.withColumn("known", common[F.col("lang")])
-    steps = steps.withColumn("common", F.filter("words", lambda w: w.isin(names)))
+    steps = steps.withColumn("rest", F.regexp_replace("text", r"[a-z\x20\x09-\x0D]+", ""))
+    steps = steps.withColumn("common", F.filter("words", lambda w: F.array_contains("known", w)))
     steps = steps.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     starts = F.sequence(F.lit(0), F.size("hashes") - WINDOW)
     windows = F.transform(starts, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]))
@@ -100,25 +105,25 @@ def judge(docs: DataFrame, most_strange: float = 0.165, most_unlike: float = 0.2
     lie further than ``most_strange`` from its language's, or its common words
     further than ``most_unlike``.  Shares vary much in short texts, so the two
     comparisons need ``least_chars`` characters and ``least_words`` words, and a
-    language with ``least_documents`` documents to compare with.  A null or
-    unknown language has no common words to compare, only characters.
+    language with ``least_documents`` documents to compare with.
     """
-    counts = stored(docs.sparkSession, measure(docs), "document-counts")
+    spark = docs.sparkSession
+    # Stored, the small tables of languages have a known size, by which Spark chooses how to join them.
+    counts = stored(spark, measure(docs, stored(spark, common_words(docs), "common-words")), "document-counts")
     kinds = [f"n_{k}" for k in CHARACTER_KINDS]
     length = F.greatest(F.col("word_chars"), F.lit(1))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    size = max(map(len, COMMON_WORDS.values()))
     shares = counts.withColumn("base_failed", failed)
     for name in kinds:
         shares = shares.withColumn(f"share_{name}", F.col(name) / length)
-    words = [f"word_{i}" for i in range(size)]
+    words = [f"word_{i}" for i in range(COMMON_WORDS)]
     for i, name in enumerate(words):
         shares = shares.withColumn(name, F.coalesce(F.get("n_common", F.lit(i)), F.lit(0)) / F.greatest("n_words", F.lit(1)))
     parts = [*[f"share_{k}" for k in kinds], *words]
     typical = [((F.avg(p) + F.percentile_approx(p, 0.5, 1000)) / 2).alias(f"of_{p}") for p in parts]
     long_enough = ~F.col("base_failed") & (F.col("word_chars") >= least_chars)
     references = shares.where(long_enough).groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("of_documents"), *typical)
-    joined = shares.join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    joined = shares.join(stored(spark, references, "language-references"), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
 
     def histogram(names: list[str]) -> list[Column]:
         found = [F.col(n) for n in names]

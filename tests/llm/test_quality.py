@@ -1,11 +1,14 @@
 """Quality counts against plain Python, and the verdict against labels."""
 
+import math
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeshelf.llm.quality import document_quality, judge
+from lakeshelf.llm.quality import _distance, common_words, document_quality, judge
 from lakeshelf.plans.inputs import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -41,3 +44,32 @@ def test_the_verdict_agrees_with_labels(spark, data_root, quality, kept, least):
     found = document_quality(spark, tables).where("not base_failed").join(read_table(spark, tables, "labels").where(f"quality = {quality}"), "doc_id")
     verdicts = [r["kept"] for r in found.select("kept").collect()]
     assert sum(v == kept for v in verdicts) >= least * len(verdicts)
+
+
+def test_any_language_has_its_common_words_and_scripts(spark):
+    # Made-up texts: two languages that differ in script, then junk under the name of the first.
+    def text(words, i):
+        return " ".join(random.Random(i).choices(words, k=150))
+    dutch = "de het een van en ik je dat die in is niet op te zijn boom huis water fiets".split()
+    greek = "και το να του η της με που την από δεν θα σπίτι νερό δέντρο βιβλίο".split()
+    rows = [(i, text(dutch, i + 1), "nl") for i in range(30)] + [(100 + i, text(greek, i + 1), None) for i in range(30)]
+    numbers = " ".join(str(7 ** (k % 40) + k) for k in range(150))
+    rows += [(200, numbers, "nl"), (201, text(greek, 5), "nl"), (202, text(dutch, 5), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = {r["of_lang"]: r["known"] for r in common_words(docs).collect()}
+    assert set(known["nl"]) <= set(dutch) and set(known[None]) <= set(greek) and all(len(k) == 10 for k in known.values())
+    verdicts = judge(docs).collect()
+    strange = {r["doc_id"]: r["character_distance"] for r in verdicts}
+    assert min(strange[i] for i in (200, 201, 202)) > 0.3 > max(d for i, d in strange.items() if i < 200)
+    assert {r["doc_id"] for r in verdicts if not r["kept"]} == {200, 201, 202}
+
+
+def test_distance_against_plain_sums(spark):
+    pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.2, 0.8], [0.6, 0.4]), ([0.0, 1.0], [0.1, 0.9])]
+
+    def plain(p, q):
+        middle = [(a + b) / 2 for a, b in zip(p, q)]
+        return math.sqrt(sum(sum(a * math.log2(a / m) for a, m in zip(x, middle) if a) for x in (p, q)) / 2)
+    df = spark.createDataFrame([(*p, *q) for p, q in pairs], "a double, b double, c double, d double")
+    got = [r[0] for r in df.coalesce(1).select(_distance([F.col("a"), F.col("b")], [F.col("c"), F.col("d")])).collect()]
+    assert got == pytest.approx([plain(p, q) for p, q in pairs])
