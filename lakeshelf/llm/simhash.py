@@ -54,7 +54,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text
 
 
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs a < b of different fingerprints that differ in at most ``max_bits`` bits."""
+    """Pairs a < b of different fingerprints that differ in at most ``max_bits`` bits.
+
+    The join is shuffled on purpose: Spark estimates the cells by the size of
+    the fingerprints, and would send all of them through the driver.
+    """
     groups = max_bits // 2 + 1
     value, other, low = F.col("fingerprint"), F.shiftrightunsigned("fingerprint", 1), F.lit(0x5555555555555555)
     one, two = value.bitwiseXOR(other).bitwiseAND(low), value.bitwiseAND(other).bitwiseAND(low)
@@ -66,7 +70,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     stored_in = cells.select(F.col("fingerprint").alias("a"), F.explode(own).alias("cell"))
     looked_up = cells.select(F.col("fingerprint").alias("b"), F.explode(F.array_compact(near)).alias("cell"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return stored_in.join(looked_up, (stored_in["cell"] == looked_up["cell"]) & close).select("a", "b").distinct()
+    return stored_in.join(looked_up.hint("merge"), (stored_in["cell"] == looked_up["cell"]) & close).select("a", "b").distinct()
 
 
 def _cell(group: int, counts: Column, segments: range) -> Column:

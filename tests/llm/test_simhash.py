@@ -87,3 +87,10 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [
         (0, "grey cat naps at noon"), (0, "tall tree bends in wind"), (1, "blue whale dives down deep"), (1, "red fox runs far away"),
         (3, "green frog sits very still"), (4, "old owl hoots all night")]
+
+
+def test_cells_do_not_pass_through_the_driver(spark, capsys):
+    prints = spark.range(100).withColumnRenamed("id", "fingerprint")
+    close_pairs(prints, 3).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
