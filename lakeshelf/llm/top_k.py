@@ -67,6 +67,17 @@ def _blocks(vectors: DataFrame, rows: int, label: str) -> DataFrame:
     return stored(vectors.sparkSession, found.withColumn("number", F.monotonically_increasing_id()), label)
 
 
+def _packs_and_ranges(packs: DataFrame, blocks: DataFrame, shares: int) -> DataFrame:
+    """Every pack of queries with the ranges of every block; a pack goes once to each share of the blocks.
+
+    The join is shuffled on purpose: Spark estimates the packs' copies by the
+    size of one, and would send all of them through the driver.
+    """
+    asked = packs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    ranges = blocks.select("number", "ranges", F.pmod(F.xxhash64("number"), F.lit(shares)).cast("int").alias("share"))
+    return asked.join(ranges.hint("merge"), "share")
+
+
 def _score(pairs: DataFrame, k: int) -> DataFrame:
     """The k best of one block for each wanted query of one pack, if they reach the query's least score."""
 
@@ -113,10 +124,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
                 size = len(queries)
                 yield pa.record_batch([pa.array(np.full(size, row["pack"])), pa.array(np.arange(size)), pa.array(np.full(size, row["number"])), pa.array(most)], ["pack", "slot", "number", "bound"])
 
-    # Every pack of queries goes once to each share of the blocks.
-    asked = packs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    ranges = blocks.select("number", "ranges", F.pmod(F.xxhash64("number"), F.lit(shares)).cast("int").alias("share"))
-    bounds = stored(spark, asked.join(ranges, "share").mapInArrow(bound, "pack long, slot long, number long, bound double"), "block-bounds")
+    bounds = stored(spark, _packs_and_ranges(packs, blocks, shares).mapInArrow(bound, "pack long, slot long, number long, bound double"), "block-bounds")
 
     def meet(chosen: DataFrame) -> DataFrame:
         wanted = chosen.groupBy("pack", "number").agg(F.collect_list(F.struct("slot", "least")).alias("w"))

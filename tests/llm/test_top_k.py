@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from lakeshelf.llm.top_k import nearest_vectors, top_k
+from lakeshelf.llm.top_k import _packs_and_ranges, nearest_vectors, top_k
 from lakeshelf.plans.inputs import read_table
 
 
@@ -43,3 +43,13 @@ def test_many_equal_vectors(spark):
     queries = [r for r in rows if r[0] % 500 == 0]
     got = top_k(table.where("vec_id % 500 = 0"), table, 4).collect()
     assert sorted(map(tuple, got)) == plain(queries, rows, 4)
+
+
+def test_copies_of_packs_do_not_pass_through_the_driver(spark, capsys):
+    packs = spark.range(5).withColumnRenamed("id", "pack")
+    blocks = spark.range(40).selectExpr("id as number", "cast('' as binary) as ranges")
+    met = _packs_and_ranges(packs, blocks, 4)
+    met.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert met.select("pack", "number").distinct().count() == met.count() == 200
