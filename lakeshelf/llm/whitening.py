@@ -42,6 +42,8 @@ def refined_eigenvectors(matrix: np.ndarray, most_rounds: int = 30) -> tuple[np.
     for _ in range(most_rounds):
         lack = np.eye(len(exact), dtype=np.longdouble) - vectors.T @ vectors
         product = vectors.T @ exact @ vectors
+        # Rounding makes it slightly lopsided, which small gaps would turn into vectors that are not at right angles.
+        product = (product + product.T) / 2
         values = np.diag(product) / (1 - np.diag(lack))
         rest = product - np.diag(values)
         close = 2 * (np.sqrt((rest**2).sum()) + size * np.sqrt((lack**2).sum()))
