@@ -74,6 +74,17 @@ def test_long_texts_are_learned_too(spark, monkeypatch):
     assert [r["toxic"] for r in score(rows.where("doc_id < 2").orderBy("doc_id"), model).collect()] == [True, False]
 
 
+def test_every_part_teaches_the_network(spark):
+    # Made-up texts: each of forty invented words makes a text toxic, and stands in few texts.
+    texts = [(i, f"aaa bbb grumpf{i // 4 % 40} ccc" if i % 4 == 0 else f"aaa bbb plain{i % 50} ccc", "en", int(i % 4 == 0)) for i in range(12_000)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
+    docs, labels = rows.drop("toxic").repartition(4), rows.select("doc_id", "toxic")
+    assert toxicity._labelled_texts(docs, labels).count() == len(texts)
+    model = train(docs, labels, part_bytes=100_000)
+    found = score(rows.withColumnRenamed("toxic", "label"), model)
+    assert found.where("toxic != (label = 1)").count() <= 12
+
+
 def test_own_columns_stay(spark, model):
     docs = spark.createDataFrame([(1, "aaa", "mine", 5)], "doc_id long, text string, Score string, toxic int")
     assert [tuple(r) for r in drop_toxic(docs, model).collect()] == [(1, "aaa", "mine", 5)]
