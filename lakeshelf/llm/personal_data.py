@@ -224,12 +224,12 @@ def _with_spans(docs: DataFrame, model: PersonalDataModel, text: str, added: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
             for first, last in words.slices(batch.column(at)):
-                texts = batch.column(at)[first:last].to_pylist()
-                found += map(value, texts, find_spans([t or "" for t in texts], shared.value))
-            columns = dict(zip(batch.schema.names, batch.columns)) | {added or text: pa.array(found, kind)}
-            yield pa.record_batch(list(columns.values()), list(columns))
+                part = batch.slice(first, last - first)
+                texts = part.column(at).to_pylist()
+                found = list(map(value, texts, find_spans([t or "" for t in texts], shared.value)))
+                columns = dict(zip(part.schema.names, part.columns)) | {added or text: pa.array(found, kind)}
+                yield pa.record_batch(list(columns.values()), list(columns))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(run, schema + f", {added} array<struct<kind string, start int, end int, by_pattern boolean>>" * bool(added))

@@ -180,7 +180,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every labelled document as hashed words, and whether it is set aside for the thresholds."""
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4
-    texts = docs.join(usable, "doc_id").select(F.coalesce("lang", F.lit("")).alias("lang"), "toxic", aside.alias("aside"), "text")
+    # Only the labels are held in memory: sorting whole texts for a merge would fill it.
+    texts = docs.join(usable.hint("shuffle_hash"), "doc_id").select(F.coalesce("lang", F.lit("")).alias("lang"), "toxic", aside.alias("aside"), "text")
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,12 +221,11 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = 4, part_bytes: int =
         shared = spark.sparkContext.broadcast((lines, sizes))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            own_texts, toxic = [], []
-            for batch in batches:
-                toxic += batch.column(0).to_pylist()
-                own_texts += _hashed_texts(batch.column(1))
+            # Sorted, so that the outcome does not depend on the order in which a shuffle delivered the texts.
+            pairs = sorted(pair for batch in batches for pair in zip(batch.column(1).to_pylist(), batch.column(0).to_pylist()))
+            own_texts = [np.frombuffer(t, np.int32).reshape(-1, 2) for t, _ in pairs]
             own, own_sizes = (x.copy() for x in shared.value)
-            fit(own, own_sizes, own_texts, np.array(toxic, np.float32), passes, seed=turn)
+            fit(own, own_sizes, own_texts, np.array([toxic for _, toxic in pairs], np.float32), passes, seed=turn)
             moved = np.flatnonzero((own_sizes != shared.value[1]).any(axis=1))
             values = np.concatenate((own[moved], own_sizes[moved]), axis=1)
             yield pa.record_batch([pa.array(moved), *(pa.array(v) for v in np.ascontiguousarray(values.T))], ["line", *columns])
@@ -280,11 +280,12 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            scores = [own.score(*hashed_words(*words.text_bytes(batch.column(text)[a:b]))) for a, b in words.slices(batch.column(text))]
-            found = np.concatenate([np.zeros(0), *scores])
-            languages = batch.column(lang).to_pylist() if lang is not None else [None] * len(batch)
-            limits = np.array([own.thresholds.get(n, own.default_threshold) for n in languages])
-            yield pa.record_batch([*batch.columns, pa.array(found), pa.array(found >= limits, pa.bool_())], [*batch.schema.names, "score", "toxic"])
+            for first, last in words.slices(batch.column(text)):
+                part = batch.slice(first, last - first)
+                found = own.score(*hashed_words(*words.text_bytes(part.column(text)))).astype(float)
+                languages = part.column(lang).to_pylist() if lang is not None else [None] * len(part)
+                limits = np.array([own.thresholds.get(n, own.default_threshold) for n in languages])
+                yield pa.record_batch([*part.columns, pa.array(found), pa.array(found >= limits, pa.bool_())], [*part.schema.names, "score", "toxic"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(run, f"{schema}, score double, toxic boolean")

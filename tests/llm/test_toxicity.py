@@ -95,3 +95,21 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(None, 1), (77, 1), (3, None)], "doc_id long, toxic int")
     assert trained_model(docs, labels) is None
     assert drop_toxic(docs, None).count() == len(ODD)
+
+
+def _made_up_rows(spark, backwards=False):
+    texts = [(i, f"word{i % 7} and word{i % 11}" + " grumpf" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    rows = spark.createDataFrame(texts[::-1] if backwards else texts, "doc_id long, text string, toxic int").withColumn("lang", F.lit("en"))
+    return rows.drop("toxic"), rows.select("doc_id", "toxic")
+
+
+def test_texts_meet_their_labels_without_being_sorted(spark, monkeypatch, capsys):
+    monkeypatch.setattr(toxicity, "stored", lambda spark, df, label: df)
+    toxicity._labelled_texts(*_made_up_rows(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_the_order_of_the_rows_does_not_matter(spark):
+    one, other = (train(*_made_up_rows(spark, backwards)) for backwards in (False, True))
+    assert np.array_equal(one.rows, other.rows) and np.array_equal(one.out, other.out)
