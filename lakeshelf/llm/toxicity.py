@@ -181,16 +181,17 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4
     # Only the labels are held in memory: sorting whole texts for a merge would fill it.
-    texts = docs.join(usable.hint("shuffle_hash"), "doc_id").select(F.coalesce("lang", F.lit("")).alias("lang"), "toxic", aside.alias("aside"), "text")
+    texts = docs.join(usable.hint("shuffle_hash"), "doc_id").select(F.coalesce("lang", F.lit("")).alias("lang"), "toxic", aside.alias("aside"), "doc_id", "text")
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in words.slices(batch.column(3)):
-                at, first = hashed_words(*words.text_bytes(batch.column(3)[start:stop]))
+            for start, stop in words.slices(batch.column(4)):
+                at, first = hashed_words(*words.text_bytes(batch.column(4)[start:stop]))
                 hashed = pa.array([at[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
-                yield pa.record_batch([*(c[start:stop] for c in batch.columns[:3]), hashed], ["lang", "toxic", "aside", "words"])
+                yield pa.record_batch([*(c[start:stop] for c in batch.columns[:4]), hashed], ["lang", "toxic", "aside", "doc_id", "words"])
 
-    return stored(docs.sparkSession, texts.mapInArrow(prepare, "lang string, toxic int, aside boolean, words binary"), "labelled-texts")
+    schema = f"lang string, toxic int, aside boolean, doc_id {texts.schema['doc_id'].dataType.simpleString()}, words binary"
+    return stored(docs.sparkSession, texts.mapInArrow(prepare, schema), "labelled-texts")
 
 
 def _hashed_texts(column: pa.Array) -> list[np.ndarray]:
@@ -214,7 +215,7 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = 4, part_bytes: int =
         return None
     parts = count["bytes"] // part_bytes + 1
     passes = 3 if parts == 1 else 1
-    taught = texts.where("not aside").select("toxic", "words").coalesce(parts)
+    taught = texts.where("not aside").select("doc_id", "words", "toxic").coalesce(parts)
     lines, sizes = _start(count["hits"] / count["texts"])
     columns = [f"{kind}{i}" for kind in ("weight", "size") for i in range(SIZE)]
     for turn in range(rounds):
@@ -222,10 +223,10 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = 4, part_bytes: int =
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             # Sorted, so that the outcome does not depend on the order in which a shuffle delivered the texts.
-            pairs = sorted(pair for batch in batches for pair in zip(batch.column(1).to_pylist(), batch.column(0).to_pylist()))
-            own_texts = [np.frombuffer(t, np.int32).reshape(-1, 2) for t, _ in pairs]
+            rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+            own_texts = [np.frombuffer(text, np.int32).reshape(-1, 2) for _, text, _ in rows]
             own, own_sizes = (x.copy() for x in shared.value)
-            fit(own, own_sizes, own_texts, np.array([toxic for _, toxic in pairs], np.float32), passes, seed=turn)
+            fit(own, own_sizes, own_texts, np.array([toxic for *_, toxic in rows], np.float32), passes, seed=turn)
             moved = np.flatnonzero((own_sizes != shared.value[1]).any(axis=1))
             values = np.concatenate((own[moved], own_sizes[moved]), axis=1)
             yield pa.record_batch([pa.array(moved), *(pa.array(v) for v in np.ascontiguousarray(values.T))], ["line", *columns])
