@@ -71,7 +71,7 @@ def order_line_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_union_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rows of the orders and the later delivery (UNION)."""
-    return inputs.order_rows(spark, tables_dir).union(inputs.order_updates(spark, tables_dir)).distinct()
+    return distinct_orders_by(inputs.order_rows(spark, tables_dir).union(inputs.order_updates(spark, tables_dir)), "order_id")
 
 
 def orders_minus_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +107,8 @@ def distinct_orders_by(orders: DataFrame, *keys: str) -> DataFrame:
 
     Partitioning on a subset of the row's columns satisfies the distinct, so
     the distinct and any later grouping that includes ``keys`` run without
-    another shuffle.
+    another shuffle.  As few rows repeat, looking for repeats before the shuffle
+    would only hold all rows of a file's piece in memory.
     """
     return orders.select(*ORDER_COLUMNS).repartition(*keys).distinct()
 
