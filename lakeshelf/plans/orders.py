@@ -171,7 +171,7 @@ def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str, rsd: f
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of order value per UTC month."""
-    d = distinct_orders(inputs.orders(spark, tables_dir))
+    d = distinct_orders_by(inputs.orders(spark, tables_dir), "order_id")
     d = d.where(F.col("order_timestamp").isNotNull() & (F.size("books") > 0))
     q = F.percentile_approx(lines_value(F.col("books")), [0.5, 0.9, 0.99], accuracy)
     per_month = d.groupBy(utc_month_start(F.col("order_timestamp")).alias("month")).agg(q.alias("q"))
