@@ -15,7 +15,7 @@ from lakeshelf.plans import inputs
 from lakeshelf.plans.inputs import ORDER_COLUMNS
 from lakeshelf.plans.orders import first_landed_copies
 from lakeshelf.streaming.parts import newest_rows, part_table, write_part
-from lakeshelf.workspace import create_run_namespace
+from lakeshelf.workspace import create_run_namespace, run_folder
 
 ORDERS_SCHEMA = "order_id string, customer_id string, order_date date, copies bigint, delivery int"
 DAYS_SCHEMA = "customer_id string, order_date date, orders bigint, copies bigint, last_changed int"
@@ -40,7 +40,10 @@ def apply_delivery(spark: SparkSession, orders: DataFrame, number: int, orders_t
     before = newest_rows(spark.table(orders_table).where(F.col("delivery") < number), ["order_id"], "delivery")
     values = ["customer_id", "order_date", "copies"]
     met = now.select("order_id", F.struct(*values).alias("new")).join(before.select("order_id", F.struct(*values).alias("old")), "order_id", "left")
-    changed = met.where(~F.col("new").eqNullSafe(F.col("old")))
+    # Both tables need the changed orders; stored, they are looked for once.
+    found = run_folder(spark, "changed-orders")
+    met.where(~F.col("new").eqNullSafe(F.col("old"))).write.parquet(found)
+    changed = spark.read.parquet(found)
     sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
     moves = changed.select(F.explode(sides).alias("move")).where("move.row is not null").select("move.sign", "move.row.*")
     sums = moves.groupBy(*DAY_KEYS).agg(F.sum("sign").alias("more_orders"), F.sum(F.col("sign") * F.col("copies")).alias("more_copies"))
@@ -65,7 +68,8 @@ def customer_days_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and copies per customer and day, after the first delivery and its corrections."""
     ns, _ = create_run_namespace(spark, "days")
     tables = f"{ns}.current_orders", f"{ns}.customer_days"
-    apply_delivery(spark, first_landed_copies(inputs.orders(spark, tables_dir)), 1, *tables)
+    first = first_landed_copies(inputs.orders(spark, tables_dir), ["order_id", "order_timestamp", "customer_id", "quantity"])
+    apply_delivery(spark, first, 1, *tables)
     corrections = inputs.order_updates(spark, tables_dir).subtract(inputs.order_rows(spark, tables_dir))
     apply_delivery(spark, uncontested(corrections), 2, *tables)
     return current_days(spark.table(tables[1]))

@@ -240,15 +240,17 @@ def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_lateness(inputs.orders(spark, tables_dir))
 
 
-def first_landed_copies(orders: DataFrame) -> DataFrame:
+def first_landed_copies(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per order_id: the copy from the first landing file by name.
 
-    ``min_by`` is a partial aggregate, so replays are combined map-side.
+    Only ``columns`` (by default all) are kept.  Orders are partitioned first, as
+    few of them repeat: combining them before the shuffle would sort every file's rows.
     """
-    cols = ORDER_COLUMNS + ["landing_file"]
-    return (orders.groupBy("order_id")
-            .agg(F.min_by(F.struct(*cols), F.col("landing_file")).alias("row"))
-            .select(*[F.col("row").getField(c).alias(c) for c in cols]))
+    cols = [c for c in columns or ORDER_COLUMNS + ["landing_file"]]
+    values = [c for c in cols if c not in ("order_id", "landing_file")]
+    return (orders.select("order_id", "landing_file", *values).repartition("order_id").groupBy("order_id")
+            .agg(F.min("landing_file").alias("landing_file"), F.min_by(F.struct(*values), F.col("landing_file")).alias("row"))
+            .select("order_id", "landing_file", "row.*").select(*cols))
 
 
 def orders_replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
